@@ -221,7 +221,6 @@ def days_since_first(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reading the refined tables ------------------------------------------------
 
 LATEST_ROWS = 20
-_NEWEST = (F.col("dt").desc(), F.col("papel").asc(), F.col("segmento").asc())
 
 LATEST_SUMMARY_SQL = f"""
 SELECT * FROM ({DAILY_SUMMARY_SQL}) s ORDER BY dt DESC, papel, segmento LIMIT {LATEST_ROWS}
@@ -234,7 +233,7 @@ SELECT * FROM ({TICKER_INDICATORS_SQL}) i ORDER BY dt DESC, papel, segmento LIMI
 def latest(df: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
     """The ``n`` newest rows, ties on ``dt`` broken by ticker then sector; a
     top-k that each task computes locally before one small merge."""
-    return df.orderBy(*_NEWEST).limit(n)
+    return df.orderBy(F.col("dt").desc(), F.col("papel").asc(), F.col("segmento").asc()).limit(n)
 
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

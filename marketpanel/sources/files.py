@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 BOM = "\ufeff"  # byte-order mark, U+FEFF
+# Stand-in for a quoted empty field while reading: Spark's reader would
+# otherwise turn it into NULL like an unquoted empty field.
+_EMPTY = "\u0000"
 
 
-def write_listing_csv(df: DataFrame, path: str) -> None:
+def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) for c in strings}
+    )
+
+
+def write_listing_csv(df: DataFrame, path: str, keep_empty: bool = False) -> None:
     """Comma CSV with a header row and no index column.
 
     Fields holding commas, quotes or line breaks are quoted, quotes doubled;
-    leading and trailing spaces are kept. Empty text is written as an empty
-    field, so it reads back as NULL.
+    leading and trailing spaces are kept. NULL is an empty field. Empty text
+    is also an empty field, so it reads back as NULL, unless ``keep_empty``
+    writes it as ``""`` so that ``read_listing_csv(keep_empty=True)`` gives it
+    back as empty text.
     """
     (
         df.write.mode("overwrite")
@@ -22,16 +34,20 @@ def write_listing_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
+        .option("nullValue", "")
+        .option("emptyValue", '""' if keep_empty else "")
         .option("encoding", "UTF-8")
         .csv(path)
     )
 
 
-def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_listing_csv(
+    spark: SparkSession, path: str, schema: T.StructType, keep_empty: bool = False
+) -> DataFrame:
     """Read a comma CSV with a header, every column as the schema says (text
-    for listings: pt-BR ``1.234`` must not be inferred as 1.234)."""
-    return (
+    for listings: pt-BR ``1.234`` must not be inferred as 1.234). An empty
+    field is NULL; a quoted empty field is empty text when ``keep_empty``."""
+    reader = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", ",")
@@ -41,9 +57,12 @@ def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("nullValue", "")
         .option("enforceSchema", True)
-        .csv(path)
     )
+    if keep_empty:
+        return _restore_empty(reader.option("emptyValue", _EMPTY).csv(path), schema)
+    return reader.csv(path)
 
 
 def export_spreadsheet_csv(df: DataFrame, path: str) -> None:
@@ -64,6 +83,8 @@ def export_spreadsheet_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
@@ -73,16 +94,21 @@ def export_spreadsheet_csv(df: DataFrame, path: str) -> None:
 
 def read_spreadsheet_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with a known schema (the mark is dropped with the
-    header row)."""
-    return (
+    header row); empty text and NULL stay apart."""
+    back = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("enforceSchema", True)
         .csv(path)
     )
+    return _restore_empty(back, schema)
