@@ -87,3 +87,18 @@ def refined_bars(bars: DataFrame, processed_at) -> DataFrame:
         "media_movel_3_dias",
         F.lit(processed_at).cast("timestamp").alias("data_processamento"),
     )
+
+
+def close_returns(current: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
+    """Close-to-close return of each bar against the previous bar of the same
+    key (however many days earlier): ``close / previous close - 1``; NULL on
+    the first bar, when either close is NULL or the previous close is 0."""
+    w = Window.partitionBy(key).orderBy(order)
+    prev = F.lag("close").over(w)
+    return current.select(
+        key,
+        order,
+        "close",
+        prev.alias("previous_close"),
+        F.when(prev != 0, F.col("close") / prev - 1).alias("close_return"),
+    )

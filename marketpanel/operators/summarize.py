@@ -78,3 +78,15 @@ def base_from_summary(summary: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
     return summary.select(
         *keys, *[F.col(src).alias(dst) for dst, src in BASE_FROM_SUMMARY.items()]
     )
+
+
+def sector_summary(kept: DataFrame) -> DataFrame:
+    """Per day and sector: rows, distinct funds, mean price, total market
+    value and mean dividend yield across the sector's kept rows."""
+    return kept.groupBy("dt", "segmento").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("papel").alias("funds"),
+        F.avg("cotacao").alias("cotacao_media"),
+        F.sum("valor_de_mercado").alias("valor_mercado_total"),
+        F.avg("dividend_yield").alias("dividend_yield_medio"),
+    )

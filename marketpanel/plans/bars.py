@@ -95,3 +95,18 @@ def register_price_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     first = refine_bars(read_price_bars(spark, data_dir), f"{base}/files", table)
     catalog.register_external(spark, table, REFINED_BARS_DDL, f"{base}/files")
     return first
+
+
+PRICE_BAR_RETURNS_SQL = f"""
+SELECT ticker, date, close, previous_close,
+       CASE WHEN previous_close <> 0 THEN close / previous_close - 1 END AS close_return
+FROM (SELECT ticker, date, close,
+             lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous_close
+      FROM ({CURRENT_PRICE_BARS_SQL}) c) r
+"""
+
+
+def price_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close returns over each ticker's current daily bars."""
+    cur = bars.current_bars(read_price_bars(spark, data_dir), cluster_by="ticker")
+    return bars.close_returns(cur)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketpanel.operators import conform, profile, quality, summarize, timeseries
 from marketpanel.schemas import DETAIL_RENAMES, SNAPSHOT_COLUMNS
-from marketpanel.session import table_path
+from marketpanel.session import run_dir, table_path
 
 SOURCE = "fund_snapshots"
 
@@ -83,8 +83,6 @@ def quarantine_rejected(raw: DataFrame, path: str) -> DataFrame:
 
 def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the key filter drops, quarantined under the shared folder."""
-    from marketpanel.session import run_dir
-
     return quarantine_rejected(read_fund_snapshots(spark, data_dir), run_dir(spark, "quarantine"))
 
 
@@ -437,3 +435,18 @@ def approx_distinct_funds_per_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: exact non-null count and estimated distinct values."""
     return profile.approx_column_profile(read_fund_snapshots(spark, data_dir))
+
+
+SECTOR_DAILY_SUMMARY_SQL = f"""
+SELECT dt, segmento, count(*) AS rows, count(DISTINCT papel) AS funds,
+       avg(cotacao) AS cotacao_media, sum(valor_de_mercado) AS valor_mercado_total,
+       avg(dividend_yield) AS dividend_yield_medio
+FROM ({KEPT_ROWS_SQL}) kept
+GROUP BY dt, segmento
+"""
+
+
+def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and sector (as spelled): rows, funds, mean price, total market
+    value and mean dividend yield."""
+    return summarize.sector_summary(kept_rows(spark, data_dir))

@@ -76,10 +76,13 @@ class ArrivalRefresher:
     day can change every earlier row of a ticker (all-time extremes, days
     since first seen). Every step rewrites state from the files, so replaying
     a batch after a failure gives the same tables.
+
+    The tables are partitioned by day by default: a day is the unit that is
+    replaced, and one folder per day keeps the file count low.
     """
 
     def __init__(self, landing: str, database: str, base_path: str,
-                 partition_by=("dt", "papel")):
+                 partition_by=("dt",)):
         self.landing = landing
         self.database = database
         self.base_path = base_path
@@ -125,13 +128,15 @@ class ArrivalRefresher:
 
 
 def refresh_on_arrival(spark: SparkSession, landing: str, database: str, base_path: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       checkpoint: str, max_files_per_trigger: int | None = None,
+                       partition_by=("dt",)) -> StreamingQuery:
     """Start the refresh stream over ``landing`` (``dt=`` folders of raw
     snapshot files); processes what has arrived and stops."""
     catalog.ensure_database(spark, database)
     stream = snapshot_stream(spark, landing, RAW_SNAPSHOT, max_files_per_trigger)
     return (
-        stream.select("dt").writeStream.foreachBatch(ArrivalRefresher(landing, database, base_path))
+        stream.select("dt").writeStream.foreachBatch(
+            ArrivalRefresher(landing, database, base_path, partition_by))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
