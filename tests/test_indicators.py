@@ -9,7 +9,8 @@ import pytest
 from marketpanel.operators import conform, summarize, timeseries
 from marketpanel.schemas import RAW_SNAPSHOT
 
-# (papel, segmento, dt, cotacao, valor_de_mercado); other measures NULL.
+# A made-up fund history: (papel, segmento, dt, cotacao, valor_de_mercado);
+# other measures NULL.
 SERIES = [
     ("AAAA11", "Log", "2024-01-01", 10.0, 100.0),
     ("AAAA11", "Log", "2024-01-02", 11.0, 100.0),
