@@ -244,9 +244,10 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(ticker_indicators(spark, data_dir))
 
 
-def preview(df: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
-    """Any ``n`` rows, unchanged."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = LATEST_ROWS, order=None) -> DataFrame:
+    """Any ``n`` rows, unchanged; the first ``n`` by ``order`` when the
+    preview must be repeatable."""
+    return (df.orderBy(*order) if order else df).limit(n)
 
 
 def detail_preview(spark: SparkSession, data_dir: str) -> DataFrame:

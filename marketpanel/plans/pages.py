@@ -129,13 +129,22 @@ INGESTED_SCHEMA = T.StructType(
 )
 
 
-def ingest_pages(pages: DataFrame, landing: str, report: str) -> DataFrame:
+def ingest_pages(pages: DataFrame, landing: str, report: str, strict: bool = False) -> DataFrame:
     """Land the pages' snapshot rows as Snappy Parquet under ``dt=`` folders
     (a rerun replaces the days it writes) and write the skipped-page report.
-    Returns the landed rows read back."""
+    Returns the landed rows read back.
+
+    One bad page must not stop the rest, so by default it is reported and
+    skipped; ``strict=True`` fails the job, before anything is landed, when
+    any page is skipped.
+    """
     from marketpanel.sources.snapshots import write_snapshot
 
     skipped_pages(pages).write.mode("overwrite").parquet(report)
+    if strict:
+        bad = pages.sparkSession.read.parquet(report).limit(1).collect()
+        if bad:
+            raise ValueError(f"page {bad[0]['page_id']} skipped: {bad[0]['reason']}")
     write_snapshot(snapshot_rows(pages), landing)
     return pages.sparkSession.read.schema(INGESTED_SCHEMA).parquet(landing)
 
