@@ -43,27 +43,24 @@ def daily_coverage(kept: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
     """Per kept day: rows, distinct funds and sectors, and rows beyond the
     distinct whole rows (repeats).
 
-    Distinct counts are exact. Each is computed from a de-duplicated projection
-    whose partial aggregates collapse repeats map-side, and the four per-day
-    results are joined on the day, which has one row per day on each side.
+    One scan: the rows are first grouped by their whole value (a partial
+    aggregate collapses repeats map-side), then the distinct rows of each day
+    give every count exactly: rows as the sum of multiplicities, distinct
+    rows as their number, funds and sectors as distinct counts over them.
     """
-    rows = kept.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
-    funds = kept.select("dt", "papel").distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("funds"))
-    sectors = (
-        kept.select("dt", "segmento").distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("sectors"))
+    whole = kept.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_day = whole.groupBy("dt").agg(
+        F.sum("__n").alias("rows"),
+        F.countDistinct("papel").alias("funds"),
+        F.countDistinct("segmento").alias("sectors"),
+        F.count(F.lit(1)).alias("__distinct_rows"),
     )
-    whole = kept.select(*columns).distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (
-        rows.join(funds, "dt")
-        .join(sectors, "dt")
-        .join(whole, "dt")
-        .select(
-            "dt",
-            "rows",
-            "funds",
-            "sectors",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        )
+    return per_day.select(
+        "dt",
+        F.col("rows").cast("bigint").alias("rows"),
+        "funds",
+        "sectors",
+        (F.col("rows") - F.col("__distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
 
 

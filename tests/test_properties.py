@@ -60,3 +60,30 @@ def test_moving_average_within_extremes(spark, sf001):
     )
     assert bad.count() == 0
     assert ind.count() > 0
+
+
+_CELL = st.text(alphabet=st.sampled_from(list("aZ9 ,.%-&<>\"'í\xa0ç")), max_size=12)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.lists(_CELL, min_size=13, max_size=13), st.booleans()),
+                min_size=1, max_size=20))
+def test_rendered_page_gives_back_its_rows(spark, rows):
+    """Made-up listing rows rendered as a page come back as the same text."""
+    import html
+
+    from marketpanel.operators import extract
+    from marketpanel.schemas import FUND_LISTING_COLUMNS, PAGES
+
+    body = ["<tr>" + "".join(f"<th>{c}</th>" for c in FUND_LISTING_COLUMNS) + "</tr>"]
+    for cells, with_address in rows:
+        tds = [f"<td>{html.escape(c)}</td>" for c in cells]
+        if with_address:
+            tds.insert(2, '<td class="x endereco">Rua 1 &amp; 2</td>')
+        body.append("<tr>" + "".join(tds) + "</tr>")
+    page = f'<html><body><table id="tabelaResultado">{"".join(body)}</table></body></html>'
+    pages = spark.createDataFrame([(1, "u", None, page)], PAGES)
+    got = sorted((r.row_pos, tuple(r[c] for c in FUND_LISTING_COLUMNS))
+                 for r in extract.fund_listing(pages).collect())
+    expected = [(i + 1, tuple(c.strip() for c in cells)) for i, (cells, _) in enumerate(rows)]
+    assert got == expected
