@@ -74,8 +74,7 @@ def moving_average_bars(bars: DataFrame, n: int = 3, key: str = "ticker",
 def refined_bars(bars: DataFrame, processed_at) -> DataFrame:
     """Current bars with the 3-bar moving average and the processing instant,
     in the refined table's column order."""
-    cur = current_bars(bars, cluster_by="ticker")
-    out = moving_average_bars(cur)
+    out = price_bar_indicators(current_bars(bars, cluster_by="ticker"), processed_at)
     return out.select(
         "ticker",
         "date",
@@ -85,7 +84,7 @@ def refined_bars(bars: DataFrame, processed_at) -> DataFrame:
         "open",
         "volume",
         "media_movel_3_dias",
-        F.lit(processed_at).cast("timestamp").alias("data_processamento"),
+        "data_processamento",
     )
 
 
@@ -102,3 +101,11 @@ def close_returns(current: DataFrame, key: str = "ticker", order: str = "date")
         prev.alias("previous_close"),
         F.when(prev != 0, F.col("close") / prev - 1).alias("close_return"),
     )
+
+
+def price_bar_indicators(bars: DataFrame, at, key: str | None = "ticker") -> DataFrame:
+    """Daily bars with ``media_movel_3_dias`` (mean of the non-null close over
+    this bar and the two before it) and ``data_processamento`` (the instant
+    ``at``). Pass ``key=None`` only for the bars of a single instrument."""
+    out = moving_average_bars(bars, n=3, key=key)
+    return out.withColumn("data_processamento", F.lit(at).cast("timestamp"))

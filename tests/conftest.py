@@ -19,6 +19,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("marketpanel-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="marketpanel-warehouse-"))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
