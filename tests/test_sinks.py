@@ -86,3 +86,27 @@ def test_external_table_declared_once(spark, scratch):
     for _ in range(2):
         catalog.register_external(spark, "default.ext_bars_test", "ticker STRING, close DOUBLE", path)
     assert spark.table("default.ext_bars_test").count() == 1
+
+
+def test_rebuild_twice_changes_nothing(spark, scratch):
+    from marketpanel.plans.refine import refine
+
+    src = os.path.join(scratch, "raw")
+    golden_raw(spark).write.parquet(src)
+    db = "marketpanel_test_rebuild"
+    first = {r.table_name: r.row_count for r in refine(spark, src, db, os.path.join(scratch, "t")).collect()}
+    snap = {t: sorted(map(tuple, catalog.read_table(spark, f"{db}.{t}").collect()), key=str) for t in first}
+    second = {r.table_name: r.row_count for r in refine(spark, src, db, os.path.join(scratch, "t")).collect()}
+    assert first == second == {"daily_summary": 11, "renamed_detail": 12, "ticker_indicators": 11}
+    for t in first:
+        assert sorted(map(tuple, catalog.read_table(spark, f"{db}.{t}").collect()), key=str) == snap[t]
+
+
+def test_command_line_refine(spark, scratch):
+    from marketpanel.__main__ import main
+
+    src = os.path.join(scratch, "raw")
+    golden_raw(spark).write.parquet(src)
+    assert main(["refine", "--source", src, "--database", "marketpanel_test_cli",
+                 "--path", os.path.join(scratch, "t"), "--partition-by", "dt"]) == 0
+    assert spark.table("marketpanel_test_cli.ticker_indicators").count() == 11
