@@ -163,8 +163,10 @@ def upsert_by_key(updates: DataFrame, path: str, keys, day_col: str, staging: st
     except Exception:
         current = None
     if current is not None:
-        touched = updates.select(day_col).distinct()
-        old = current.join(touched, day_col, "left_semi")
+        # The days of one batch: a short list, so the read of the existing
+        # folder is pruned to those day partitions at planning time.
+        touched = [r[0] for r in updates.select(day_col).distinct().collect()]
+        old = current.filter(F.col(day_col).isin(touched))
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(staging)
     (
@@ -185,10 +187,14 @@ class SummaryUpserter:
         self.staging_root = staging_root
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        if updates.isEmpty():
+        # The batch's updated groups are written once, so the stateful
+        # aggregation behind them runs once, then read back for the merge.
+        staging = f"{self.staging_root}/batch={batch_id}"
+        updates.write.mode("overwrite").parquet(f"{staging}/updates")
+        written = updates.sparkSession.read.parquet(f"{staging}/updates")
+        if written.isEmpty():
             return
-        upsert_by_key(updates, self.path, summarize.SUMMARY_KEYS, "dt",
-                      f"{self.staging_root}/batch={batch_id}")
+        upsert_by_key(written, self.path, summarize.SUMMARY_KEYS, "dt", f"{staging}/merged")
 
 
 def streaming_daily_summary(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
