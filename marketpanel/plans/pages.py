@@ -91,8 +91,12 @@ def snapshot_rows(pages: DataFrame, source: str = PAGE_SOURCE) -> DataFrame:
     """Pages -> raw fund snapshot rows: fund table rows, lenient numbers and
     lineage from each page's UTC fetch time. Row-local, so it serves batch
     and streaming reads alike."""
-    tz = session_time_zone(pages.sparkSession)
     rows = extract.fund_listing(pages, keep=("page_id", "fetched_at"))
+    return _stamp_rows(rows, source)
+
+
+def _stamp_rows(rows: DataFrame, source: str) -> DataFrame:
+    tz = session_time_zone(rows.sparkSession)
     cleaned = clean.clean_numbers(rows, FUND_MEASURES)
     day = utc_text(F.col("fetched_at"), "yyyy-MM-dd", tz)
     return cleaned.select(
@@ -108,7 +112,10 @@ def snapshot_rows(pages: DataFrame, source: str = PAGE_SOURCE) -> DataFrame:
 
 def skipped_pages(pages: DataFrame) -> DataFrame:
     """Pages that give no fund rows, with the reason."""
-    checked = extract.check_pages(pages)
+    return _skipped(extract.check_pages(pages))
+
+
+def _skipped(checked: DataFrame) -> DataFrame:
     return checked.filter(
         (F.col("listing").isNull()) | (F.col("listing") != "fund") | (F.col("status") != "ok")
     ).select(
@@ -129,24 +136,36 @@ INGESTED_SCHEMA = T.StructType(
 )
 
 
-def ingest_pages(pages: DataFrame, landing: str, report: str, strict: bool = False) -> DataFrame:
+def ingest_pages(pages: DataFrame, landing: str, report: str, strict: bool = False,
+                 work: str | None = None) -> DataFrame:
     """Land the pages' snapshot rows as Snappy Parquet under ``dt=`` folders
     (a rerun replaces the days it writes) and write the skipped-page report.
     Returns the landed rows read back.
 
+    Each page's tables are extracted once into a work table of cell texts
+    (under ``work``, by default a fresh folder in the shared work folder);
+    the report and the rows are both derived from it, so the regular
+    expressions run over the HTML once and the lineage is cut there.
+
     One bad page must not stop the rest, so by default it is reported and
     skipped; ``strict=True`` fails the job, before anything is landed, when
     any page is skipped.
     """
     from marketpanel.sources.snapshots import write_snapshot
 
-    skipped_pages(pages).write.mode("overwrite").parquet(report)
+    spark = pages.sparkSession
+    work = work or run_dir(spark, "page-tables")
+    extract.page_tables(pages, keep=("page_id", "fetched_at")).write.mode("overwrite").parquet(work)
+    tables = spark.read.parquet(work)
+    _skipped(extract.check_tables(tables)).write.mode("overwrite").parquet(report)
     if strict:
-        bad = pages.sparkSession.read.parquet(report).limit(1).collect()
+        bad = spark.read.parquet(report).limit(1).collect()
         if bad:
             raise ValueError(f"page {bad[0]['page_id']} skipped: {bad[0]['reason']}")
-    write_snapshot(snapshot_rows(pages), landing)
-    return pages.sparkSession.read.schema(INGESTED_SCHEMA).parquet(landing)
+    rows = extract.listing_from_rows(tables, "fund_rows", FUND_LISTING_COLUMNS,
+                                     keep=("page_id", "fetched_at"))
+    write_snapshot(_stamp_rows(rows, PAGE_SOURCE), landing)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(landing)
 
 
 def ingest_fund_pages(spark: SparkSession, data_dir: str) -> DataFrame:
