@@ -27,7 +27,20 @@ def bar_rank(prefix: str = "") -> "F.Column":
     )
 
 
-def current_bars(bars: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def pick_current(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, date): the current bar's values.
+
+    A ``max`` of the ranking struct aggregates partially, so however many
+    downloads a ticker-day has, each task ships one candidate per ticker-day;
+    the per-ticker windows that follow see one row per trading day.
+    """
+    picked = bars.groupBy(*BAR_KEYS).agg(F.max(bar_rank()).alias("bar"))
+    return picked.select(
+        *BAR_KEYS, *[F.col(f"bar.{c}").alias(c) for c in ("open", "high", "low", "close", "volume", "fetched_at")]
+    )
+
+
+def current_bars(bars: DataFrame) -> DataFrame:
     """One row per (ticker, date): the current bar and ``versions``, the number
     of distinct rows the pair has.
 
@@ -35,14 +48,9 @@ def current_bars(bars: DataFrame, cluster_by: str | None = None) -> DataFrame:
     partial aggregate collapses them map-side, so a much-repeated bar never
     lands in one task. The pick is then a ``max`` of the ranking struct, which
     also aggregates partially.
-
-    ``cluster_by="ticker"`` hash-partitions the de-duplicated rows by ticker
-    before the pick, so a following per-ticker window needs no second shuffle.
     """
     cols = list(BAR_KEYS) + list(BAR_VALUES)
     distinct_rows = bars.select(*cols).distinct()
-    if cluster_by:
-        distinct_rows = distinct_rows.repartition(cluster_by)
     picked = distinct_rows.groupBy(*BAR_KEYS).agg(
         F.max(bar_rank()).alias("bar"), F.count(F.lit(1)).alias("versions")
     )
@@ -74,7 +82,7 @@ def moving_average_bars(bars: DataFrame, n: int = 3, key: str = "ticker",
 def refined_bars(bars: DataFrame, processed_at) -> DataFrame:
     """Current bars with the 3-bar moving average and the processing instant,
     in the refined table's column order."""
-    out = price_bar_indicators(current_bars(bars, cluster_by="ticker"), processed_at)
+    out = price_bar_indicators(pick_current(bars), processed_at)
     return out.select(
         "ticker",
         "date",

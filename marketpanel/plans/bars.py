@@ -48,7 +48,7 @@ FROM ({CURRENT_PRICE_BARS_SQL}) c
 
 def price_bar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-bar moving average of each ticker's close over its current bars."""
-    cur = bars.current_bars(read_price_bars(spark, data_dir), cluster_by="ticker")
+    cur = bars.pick_current(read_price_bars(spark, data_dir))
     return bars.moving_average_bars(cur).select("ticker", "date", "close", "media_movel_3_dias")
 
 
@@ -108,5 +108,5 @@ FROM (SELECT ticker, date, close,
 
 def price_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close returns over each ticker's current daily bars."""
-    cur = bars.current_bars(read_price_bars(spark, data_dir), cluster_by="ticker")
+    cur = bars.pick_current(read_price_bars(spark, data_dir))
     return bars.close_returns(cur)

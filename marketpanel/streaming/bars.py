@@ -58,11 +58,7 @@ class BarRefresher:
             candidates = stored.unionByName(incoming)
         except Exception:
             candidates = incoming
-        picked = candidates.groupBy("ticker", "date").agg(F.max(bars.bar_rank()).alias("bar"))
-        current = picked.select(
-            "ticker", "date",
-            *[F.col(f"bar.{c}").alias(c) for c in ("open", "high", "low", "close", "volume", "fetched_at")],
-        )
+        current = bars.pick_current(candidates)
         refreshed = bars.moving_average_bars(current).withColumn(
             "data_processamento", F.lit(at).cast("timestamp")
         )
