@@ -49,15 +49,34 @@ def profile_before_after(raw: DataFrame, clean: DataFrame) -> DataFrame:
     return profile_columns(raw, "raw").unionByName(profile_columns(clean, "clean"))
 
 
+# Sketches of at most this many map tasks are merged by one intermediate task
+# before the final merge, so the final single task of a whole-table profile
+# receives a bounded number of partial sketches however many tasks scan.
+PROFILE_FAN_IN = 512
+
+
 def approx_column_profile(df: DataFrame) -> DataFrame:
     """Per column: exact non-null count, estimated distinct non-null values and
-    the row count, all in one pass."""
+    the row count.
+
+    Two merge levels: each scan task's rows go to one intermediate bucket
+    (by task), where counts are summed and theta sketches merged; the final
+    single task then merges at most ``PROFILE_FAN_IN`` sketches per column.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    bucket = F.pmod(F.spark_partition_id(), F.lit(PROFILE_FAN_IN)).alias("__bucket")
+    first = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f"`{f.name}`")).alias(f"__nn{i}"))
-        aggs.append(distinct_estimate(F.col(f"`{f.name}`")).alias(f"__de{i}"))
-    stats = df.agg(*aggs)
+        first.append(F.count(F.col(f"`{f.name}`")).alias(f"__nn{i}"))
+        first.append(F.theta_sketch_agg(F.col(f"`{f.name}`"), THETA_LG_NOM_ENTRIES).alias(f"__sk{i}"))
+    partial = df.groupBy(bucket).agg(*first)
+    final = [F.sum("__rows").alias("__rows")]
+    for i, _ in enumerate(fields):
+        final.append(F.coalesce(F.sum(f"__nn{i}"), F.lit(0)).alias(f"__nn{i}"))
+        final.append(
+            F.theta_sketch_estimate(F.theta_union_agg(f"__sk{i}", THETA_LG_NOM_ENTRIES)).alias(f"__de{i}")
+        )
+    stats = partial.agg(*final)
     entries = [
         F.struct(
             F.lit(f.name).alias("column_name"),
@@ -70,7 +89,7 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
         "e.column_name",
         F.col("e.non_null").cast("bigint").alias("non_null"),
         F.col("e.distinct_estimate").cast("bigint").alias("distinct_estimate"),
-        F.col("__rows").cast("bigint").alias("row_count"),
+        F.coalesce(F.col("__rows"), F.lit(0)).cast("bigint").alias("row_count"),
     )
 
 
