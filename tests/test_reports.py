@@ -47,3 +47,16 @@ def test_profile_before_and_after_cleaning(spark, sf001):
     assert prof[("clean", "qtd_de_imoveis")].data_type == "bigint"
     assert prof[("clean", "cotacao")].data_type == "double"
     assert prof[("clean", "papel")].data_type == "string"
+
+
+def test_profile_merges_sketches_across_many_tasks(spark, sf001):
+    from marketpanel.operators import profile
+
+    raw = spark.read.parquet(os.path.join(sf001, "fund_snapshots.parquet"))
+    spread = raw.repartition(40)
+    got = {r.column_name: r for r in profile.approx_column_profile(spread).collect()}
+    for name in ("papel", "segmento", "cotacao", "dt"):
+        exact = raw.select(name).dropna().distinct().count()
+        # below the sketch's nominal size the merged estimate is exact
+        assert got[name].distinct_estimate == exact
+        assert got[name].row_count == raw.count()
