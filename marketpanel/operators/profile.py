@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 # Theta sketches with 2**14 nominal entries: exact up to 16384 distinct values,
 # about 0.8% relative standard error beyond, and mergeable, so partial
@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, functions as F
 THETA_LG_NOM_ENTRIES = 14
 
 
-def distinct_estimate(col) -> "F.Column":
+def sketch_input(col, data_type) -> "F.Column":
+    """The value a theta sketch is fed. The sketch ignores empty strings, so
+    text gets a one-character prefix: distinct texts stay distinct, ``''``
+    counts as a value and NULL stays NULL."""
+    if isinstance(data_type, T.StringType):
+        return F.concat(F.lit("\u0001"), col)
+    return col
+
+
+def distinct_estimate(col, data_type=None) -> "F.Column":
     """Estimated number of distinct non-null values of a column."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, THETA_LG_NOM_ENTRIES))
+    return F.theta_sketch_estimate(
+        F.theta_sketch_agg(sketch_input(col, data_type), THETA_LG_NOM_ENTRIES)
+    )
 
 
 def profile_columns(df: DataFrame, stage: str) -> DataFrame:
@@ -68,7 +79,10 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
     first = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         first.append(F.count(F.col(f"`{f.name}`")).alias(f"__nn{i}"))
-        first.append(F.theta_sketch_agg(F.col(f"`{f.name}`"), THETA_LG_NOM_ENTRIES).alias(f"__sk{i}"))
+        first.append(
+            F.theta_sketch_agg(sketch_input(F.col(f"`{f.name}`"), f.dataType), THETA_LG_NOM_ENTRIES)
+            .alias(f"__sk{i}")
+        )
     partial = df.groupBy(bucket).agg(*first)
     final = [F.sum("__rows").alias("__rows")]
     for i, _ in enumerate(fields):
@@ -97,5 +111,5 @@ def approx_distinct_per_day(kept: DataFrame, key: str = "papel") -> DataFrame:
     """Per day: exact row count and an estimate of distinct ``key`` values."""
     return kept.groupBy("dt").agg(
         F.count(F.lit(1)).alias("rows"),
-        distinct_estimate(F.col(key)).cast("bigint").alias("funds_estimate"),
+        distinct_estimate(F.col(key), kept.schema[key].dataType).cast("bigint").alias("funds_estimate"),
     )
