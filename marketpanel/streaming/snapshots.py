@@ -129,10 +129,11 @@ class ArrivalRefresher:
 
 def refresh_on_arrival(spark: SparkSession, landing: str, database: str, base_path: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       partition_by=("dt",)) -> StreamingQuery:
+                       partition_by=("dt",), database_location: str | None = None) -> StreamingQuery:
     """Start the refresh stream over ``landing`` (``dt=`` folders of raw
-    snapshot files); processes what has arrived and stops."""
-    catalog.ensure_database(spark, database)
+    snapshot files); processes what has arrived and stops. The database is
+    created (at ``database_location`` if given) when missing."""
+    catalog.ensure_database(spark, database, database_location)
     stream = snapshot_stream(spark, landing, RAW_SNAPSHOT, max_files_per_trigger)
     return (
         stream.select("dt").writeStream.foreachBatch(
