@@ -95,6 +95,29 @@ class ArrivalRefresher:
             f"{self.database}.ticker_indicators",
         )
 
+    def _read_days(self, spark: SparkSession, days) -> DataFrame:
+        """All ``.parquet`` rows now present under the given day folders.
+
+        Only those folders are listed, so a batch costs what its days hold,
+        not what the whole history holds. A day whose folder is gone reads
+        as no rows."""
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        paths = []
+        for d in days:
+            folder = f"{self.landing.rstrip('/')}/dt={d}"
+            p = jvm.org.apache.hadoop.fs.Path(folder)
+            if p.getFileSystem(conf).exists(p):
+                paths.append(folder)
+        if not paths:
+            return spark.createDataFrame([], RAW_SNAPSHOT)
+        return (
+            spark.read.schema(RAW_SNAPSHOT)
+            .option("basePath", self.landing)
+            .option("pathGlobFilter", "*.parquet")
+            .parquet(*paths)
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         days = sorted(
@@ -102,17 +125,11 @@ class ArrivalRefresher:
         )
         if not days:
             return
-        raw = (
-            spark.read.schema(RAW_SNAPSHOT)
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(self.landing)
-            .filter(F.col("dt").isin(days))
-        )
-        kept = conform.kept_snapshots(raw)
+        typed_days = [d for d in days if is_day(d)]
+        kept = conform.kept_snapshots(self._read_days(spark, typed_days))
         summary = summarize.daily_summary(kept)
         detail = conform.rename_columns(kept, DETAIL_RENAMES)
-        summary_t, detail_t, indicator_t = self.tables()
-        typed_days = [d for d in days if is_day(d)]
+        summary_t, detail_t, _ = self.tables()
         for name, rows, table in ((summary_t, summary, "daily_summary"),
                                   (detail_t, detail, "renamed_detail")):
             if catalog.table_exists(spark, name):
