@@ -23,3 +23,24 @@ def test_single_fund_filter_reaches_scan(spark, sf001):
 def test_date_range_reaches_scan(spark, sf001):
     plan = _plan(fund_tables.summary_for_date_range(spark, sf001))
     assert "GreaterThanOrEqual(dt,2020-02-01)" in plan
+
+
+def test_bar_average_two_exchanges(spark, sf001):
+    from marketpanel.plans import bars
+
+    plan = _plan(bars.price_bar_moving_average(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") <= 2
+    assert "Python" not in plan
+
+
+def test_page_extraction_needs_no_shuffle(spark, sf001):
+    from marketpanel.plans import pages
+
+    plan = _plan(pages.fund_listing_rows(spark, sf001))
+    assert "Exchange" not in plan
+    assert plan.count("regexp_extract_all") <= 3
+
+
+def test_coverage_scans_once(spark, sf001):
+    plan = _plan(fund_tables.daily_coverage(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
