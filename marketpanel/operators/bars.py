@@ -3,13 +3,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BAR_KEYS = ("ticker", "date")
 BAR_VALUES = ("open", "high", "low", "close", "volume", "fetched_at")
 
 
-def bar_rank(prefix: str = "") -> "F.Column":
+def bar_rank(prefix: str = "") -> Column:
     """The order that picks a day's current bar: latest ``fetched_at``, then the
     greatest close, volume, open, high and low, a NULL ranking below any value.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Theta sketches with 2**14 nominal entries: exact up to 16384 distinct values,
 # about 0.8% relative standard error beyond, and mergeable, so partial
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 THETA_LG_NOM_ENTRIES = 14
 
 
-def sketch_input(col, data_type) -> "F.Column":
+def sketch_input(col, data_type) -> Column:
     """The value a theta sketch is fed. The sketch ignores empty strings, so
     text gets a one-character prefix: distinct texts stay distinct, ``''``
     counts as a value and NULL stays NULL."""
@@ -19,7 +19,7 @@ def sketch_input(col, data_type) -> "F.Column":
     return col
 
 
-def distinct_estimate(col, data_type=None) -> "F.Column":
+def distinct_estimate(col, data_type=None) -> Column:
     """Estimated number of distinct non-null values of a column."""
     return F.theta_sketch_estimate(
         F.theta_sketch_agg(sketch_input(col, data_type), THETA_LG_NOM_ENTRIES)
