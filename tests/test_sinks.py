@@ -110,3 +110,14 @@ def test_command_line_refine(spark, scratch):
     assert main(["refine", "--source", src, "--database", "marketpanel_test_cli",
                  "--path", os.path.join(scratch, "t"), "--partition-by", "dt"]) == 0
     assert spark.table("marketpanel_test_cli.ticker_indicators").count() == 11
+
+
+def test_replace_days_removes_a_day_left_empty(spark, scratch):
+    summary = summarize.daily_summary(conform.kept_snapshots(golden_raw(spark)))
+    db = "marketpanel_test_days"
+    catalog.ensure_database(spark, db, os.path.join(scratch, "db"))
+    catalog.publish_table(summary, db, "s", os.path.join(scratch, "s"), ("dt",), replace="table")
+    keep = summary.filter(F.col("dt") != "2024-01-02")
+    catalog.replace_days(spark, keep, f"{db}.s", ["2024-01-02", "2024-01-03"])
+    back = catalog.read_table(spark, f"{db}.s").select(*summary.columns)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, keep.collect()), key=str)
