@@ -52,9 +52,11 @@ class BarRefresher:
         at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         cols = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
         incoming = batch.select(*cols)
-        touched = incoming.select("ticker").distinct()
+        # The tickers of one batch: a list bounded by the instruments, so the
+        # stored bars are read from those ticker partitions only.
+        touched = [r[0] for r in incoming.select("ticker").distinct().collect()]
         try:
-            stored = spark.read.parquet(self.path).join(touched, "ticker", "left_semi").select(*cols)
+            stored = spark.read.parquet(self.path).filter(F.col("ticker").isin(touched)).select(*cols)
             candidates = stored.unionByName(incoming)
         except Exception:
             candidates = incoming
