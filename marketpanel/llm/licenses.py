@@ -103,8 +103,18 @@ class NoticeFinder:
             if len(match) >= self.least[k]:
                 begin, data = words.text_bounds[text], words.data
                 chars = [np.count_nonzero((data[begin:x] & 0xC0) != 0x80) for x in (words.starts[first + match[0]], words.ends[first + match[-1]])]
-                found[text].append({"license": self.names[k], "coverage": len(match) / len(self.templates[k]), "begin": chars[0], "end": chars[1]})
-        return found
+                notice = {"license": self.names[k], "coverage": len(match) / len(self.templates[k]), "begin": chars[0], "end": chars[1]}
+                found[text].append((len(match), notice))
+        return [self._apart(notices) for notices in found]
+
+    @staticmethod
+    def _apart(notices: list[tuple[int, dict]]) -> list[dict]:
+        """Of notices that overlap, the one with the most words in common."""
+        kept: list[dict] = []
+        for _, one in sorted(notices, key=lambda x: (-x[0], x[1]["license"])):
+            if all(one["end"] <= other["begin"] or other["end"] <= one["begin"] for other in kept):
+                kept.append(one)
+        return sorted(kept, key=lambda x: x["begin"])
 
     def _best(self, text: np.ndarray, k: int) -> list[int]:
         """Places in the text of the template's words, where most of them align."""
@@ -140,7 +150,8 @@ def license_notices(
     Each notice has its ``license``, the ``coverage`` (the share of the template's words that
     the text has in the same order), and ``begin`` and ``end`` in characters. Words are compared
     without case and punctuation. A template counts once per text, where it fits
-    best, if at least ``least_coverage`` is covered. Null texts have no notices.
+    best, if at least ``least_coverage`` is covered; of overlapping notices, the one
+    with the most words in common counts. Null texts have no notices.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
