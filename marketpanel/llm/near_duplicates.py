@@ -179,7 +179,8 @@ def near_duplicate_groups(
     )
     loose = stored(connected_components(alike), "loose")
     sizes = loose.groupBy("component").agg(F.count("*").alias("size"))
-    compared = loose.join(sizes, "component").join(texts, "id")
+    # Texts go to their groups by a shuffle at any size, never by a broadcast of the groups.
+    compared = loose.join(sizes, "component").hint("merge").join(texts, "id")
     links = in_block_pairs(compared, "component", "size", "id", 128).mapInArrow(_linked_sets(shingle_words, percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "node")
     return members.join(found, "node", "left").select(

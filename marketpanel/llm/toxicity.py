@@ -40,7 +40,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def train_toxicity(
     labelled: DataFrame,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-    max_rows: int = 20_000,
+    max_rows: int = 8_000,
     max_features: int = 2_000,
     swap_penalty: float = 10.0,
     steps: int = 400,
