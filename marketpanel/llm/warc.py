@@ -54,11 +54,14 @@ def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def _writer(folder: str, date: str, max_file_bytes: int):
-    """Writes rows sorted by shard and id; a shard's files roll over once they reach the size."""
+    """Writes rows sorted by shard and id; a shard's files roll over once they reach the size.
+
+    A row without a payload comes before the page of the same id and says which page that one revisits.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, inner = _filesystem(folder)
-        out, shard, number, done = None, None, 0, []
+        out, shard, number, done, revisited = None, None, 0, [], {}
 
         def close() -> None:
             out.close()
@@ -66,6 +69,9 @@ def _writer(folder: str, date: str, max_file_bytes: int):
 
         for batch in batches:
             for row_shard, page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if payload is None:
+                    revisited = {page_id: refers_to}
+                    continue
                 if out is None or row_shard != shard or size >= max_file_bytes:
                     if out is not None:
                         close()
@@ -78,7 +84,7 @@ def _writer(folder: str, date: str, max_file_bytes: int):
                     info = {"WARC-Record-ID": f"<urn:archive:{file}>", "WARC-Date": date, "WARC-Filename": file, "Content-Type": "application/warc-fields"}
                     size = out.write(gzip.compress(_record("warcinfo", info, b"format: WARC File Format 1.1\r\n"), mtime=0))
                 deflate = zlib.compressobj(6, wbits=31)
-                size += out.write(deflate.compress(page_record(page_id, url, payload.encode(), refers_to, date)) + deflate.flush())
+                size += out.write(deflate.compress(page_record(page_id, url, payload.encode(), revisited.get(page_id), date)) + deflate.flush())
                 done[-1]["n_records"] += 1
         if out is not None:
             close()
@@ -109,7 +115,7 @@ def write_archives(
     url_col: str = "url",
     text_col: str = "html",
     date: str = "2024-01-01T00:00:00Z",
-    shard_bytes: int = 64 << 20,
+    shard_bytes: int = 32 << 20,
     max_file_bytes: int = 32 << 20,
     least_shared_bytes: int = 1000,
 ) -> DataFrame:
@@ -146,8 +152,9 @@ def write_archives(
 
     filesystem, inner = _filesystem(folder)
     filesystem.create_dir(inner, recursive=True)
-    dealt = rows.join(revisits, "id", "left").withColumn("shard", F.lit(shards)[bin_of])
-    dealt = dealt.repartitionByRange(shards[-1] + 1, "shard").sortWithinPartitions("shard", "id")
+    marks = revisits.selectExpr("id", "cast(null as string) as url", "cast(null as string) as payload", "refers_to")
+    dealt = rows.withColumn("refers_to", F.lit(None).cast("long")).union(marks).withColumn("shard", F.lit(shards)[bin_of])
+    dealt = dealt.repartitionByRange(shards[-1] + 1, "shard").sortWithinPartitions("shard", "id", F.col("refers_to").desc_nulls_last())
     written = dealt.select("shard", "id", "url", "payload", "refers_to").mapInArrow(_writer(folder, date, max_file_bytes), MANIFEST)
     manifest = stored(written, "manifest")
     published = manifest.mapInArrow(_publisher(folder), MANIFEST).select("file", "n_records", "n_bytes")
