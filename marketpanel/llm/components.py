@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node may have any number of them.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges, "edges")
     mark = None
     while True:
         edges = stored(_to_smallest(_to_smallest(edges, True), False), "components")

@@ -145,7 +145,7 @@ def similar_vectors(
 
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
     together = found.join(sizes, "component").join(nodes.select("id", "vector", "copies"), "id")
-    counted = in_block_pairs(together, "component", "size", "id", LEAF_ROWS).mapInArrow(_count_links(least), "id long, n_links long")
+    counted = in_block_pairs(together, "component", "size", "id", 128).mapInArrow(_count_links(least), "id long, n_links long")
     links = counted.groupBy("id").agg(F.sum("n_links").alias("others"))
     known = nodes.join(links, "id", "left").join(found, "id", "left")
     known = known.select("label", "vector", "copies", "others", F.coalesce("component", "id").alias("component"))
