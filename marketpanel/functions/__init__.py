@@ -1,9 +1,8 @@
-"""Column expressions used by the operators. All are Spark built-ins except
-``decode_entities``, an Arrow-batched helper for HTML character references."""
+"""Column expressions used by the operators, all made of Spark built-ins."""
 
 from marketpanel.functions.dates import strict_date, strict_timestamp, utc_text
 from marketpanel.functions.numbers import lenient_number, strict_number, NUMBER_PATTERN
-from marketpanel.functions.text import unicode_trim, cell_text, decode_entities
+from marketpanel.functions.text import unicode_trim
 
 __all__ = [
     "strict_date",
@@ -13,6 +12,4 @@ __all__ = [
     "strict_number",
     "NUMBER_PATTERN",
     "unicode_trim",
-    "cell_text",
-    "decode_entities",
 ]

@@ -1,11 +1,8 @@
-"""Text expressions: Unicode trimming and the visible text of an HTML cell."""
+"""Text expressions: Unicode trimming."""
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, functions as F
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # information separators U+001C..U+001F.
@@ -20,33 +17,3 @@ def unicode_trim(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, _TRIM_PATTERN, "")
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def decode_entities(cells: pd.Series) -> pd.Series:
-    """Decode HTML character references (``&amp;``, ``&iacute;``, ``&#233;``)
-    in every element of an array of strings.
-
-    The full HTML5 reference table has over two thousand names, so this is the
-    one step done in Python; it runs Arrow-batched and only touches strings that
-    hold an ``&``.
-    """
-
-    def one(arr):
-        if arr is None:
-            return None
-        return [
-            html.unescape(s) if (s is not None and "&" in s) else s for s in arr
-        ]
-
-    return cells.map(one)
-
-
-def cell_text(inner_html: Column) -> Column:
-    """Markup inside a cell -> its text with tags and comments removed.
-
-    Entities are left for ``decode_entities``; trimming comes after decoding, so
-    that ``&nbsp;`` at the edges is trimmed too.
-    """
-    no_comments = F.regexp_replace(inner_html, r"(?s)<!--.*?-->", "")
-    return F.regexp_replace(no_comments, r"(?s)<[^>]*>", "")

@@ -117,3 +117,18 @@ def price_bar_indicators(bars: DataFrame, at, key: str | None = "ticker") -> Dat
     ``at``). Pass ``key=None`` only for the bars of a single instrument."""
     out = moving_average_bars(bars, n=3, key=key)
     return out.withColumn("data_processamento", F.lit(at).cast("timestamp"))
+
+
+def monthly_bars(current: DataFrame) -> DataFrame:
+    """One bar per ticker and month from current daily bars: the first open, the
+    last close, the extremes and the total volume, nulls skipped."""
+    first_open = F.min_by("open", F.when(F.col("open").isNotNull(), F.col("date")))
+    last_close = F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date")))
+    return current.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        first_open.alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        last_close.alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )

@@ -39,16 +39,18 @@ def late_landings(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_coverage(kept: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
-    """Per kept day: rows, distinct funds and sectors, and rows beyond the
-    distinct whole rows (repeats).
+def daily_coverage(raw: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
+    """Per day, over the raw rows with all keys: rows, distinct funds and sectors,
+    and rows beyond the distinct whole rows (repeats), compared as they landed.
 
     One scan: the rows are first grouped by their whole value (a partial
     aggregate collapses repeats map-side), then the distinct rows of each day
     give every count exactly: rows as the sum of multiplicities, distinct
     rows as their number, funds and sectors as distinct counts over them.
     """
-    whole = kept.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    day = strict_date(F.col("dt").cast("string"))
+    keyed = raw.filter(F.col("papel").isNotNull() & F.col("segmento").isNotNull() & day.isNotNull())
+    whole = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("dt", day)
     per_day = whole.groupBy("dt").agg(
         F.sum("__n").alias("rows"),
         F.countDistinct("papel").alias("funds"),

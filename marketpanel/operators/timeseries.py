@@ -132,3 +132,39 @@ def observation_gaps(kept: DataFrame, key: str = KEY, date: str = "dt") -> DataF
         .filter(F.col("missing_days") > 0)
         .select(key, "gap_start", "gap_end", "missing_days")
     )
+
+
+def against_sector(base: DataFrame) -> DataFrame:
+    """Daily base rows with their sector's mean price that day, the price relative
+    to it, and the position by price within the sector (equal prices share one)."""
+    sector = Window.partitionBy("dt", "segmento")
+    price, mean = F.col("cotacao_media_dia"), F.col("cotacao_media_segmento")
+    place = F.rank().over(sector.orderBy(price.desc_nulls_last())).cast("int")
+    return (
+        base.select("dt", "papel", "segmento", "cotacao_media_dia")
+        .withColumn("cotacao_media_segmento", F.avg("cotacao_media_dia").over(sector))
+        .withColumn("relacao_vs_segmento", F.when(mean != 0, price / mean))
+        .withColumn("posicao_no_segmento", F.when(price.isNotNull(), place))
+    )
+
+
+def price_performance(kept: DataFrame, key: str = KEY) -> DataFrame:
+    """Per key, the return from its first to its last day and its deepest fall
+    below an earlier high. Days without a positive mean price are left out."""
+    days = kept.groupBy(key, "dt").agg(F.avg("cotacao").alias("price")).filter("price > 0")
+    so_far = Window.partitionBy(key).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    fallen = days.withColumn("fall", F.col("price") / F.max("price").over(so_far) - 1)
+    per_key = fallen.groupBy(key).agg(
+        F.min("dt").alias("first_day"),
+        F.max("dt").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.min_by("price", "dt").alias("first_price"),
+        F.max_by("price", "dt").alias("last_price"),
+        F.min(F.struct("fall", "dt")).alias("low"),
+    )
+    return per_key.select(
+        key, "first_day", "last_day", "days", "first_price", "last_price",
+        (F.col("last_price") / F.col("first_price") - 1).alias("total_return"),
+        F.col("low.fall").alias("max_drawdown"),
+        F.when(F.col("low.fall") < 0, F.col("low.dt")).alias("low_day"),
+    )

@@ -70,7 +70,7 @@ def refine_bars(
     refined = bars.refined_bars(raw, at)
     refined.write.mode("overwrite").parquet(path)
     catalog.register_external(spark, table, REFINED_BARS_DDL, path)
-    return spark.table(table)
+    return catalog.read_table(spark, table)
 
 
 def _run_table(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -110,3 +110,19 @@ def price_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close returns over each ticker's current daily bars."""
     cur = bars.pick_current(read_price_bars(spark, data_dir))
     return bars.close_returns(cur)
+
+
+MONTHLY_PRICE_BARS_SQL = f"""
+SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month,
+       arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM ({CURRENT_PRICE_BARS_SQL}) c
+GROUP BY ALL
+"""
+
+
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per ticker and month over the current daily bars."""
+    return bars.monthly_bars(bars.pick_current(read_price_bars(spark, data_dir)))

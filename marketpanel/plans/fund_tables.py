@@ -387,17 +387,19 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_COVERAGE_SQL = f"""
-SELECT dt, count(*) AS rows, count(DISTINCT papel) AS funds,
+SELECT CAST(dt AS DATE) AS dt, count(*) AS rows, count(DISTINCT papel) AS funds,
        count(DISTINCT segmento) AS sectors,
        count(*) - count(DISTINCT ({", ".join(SNAPSHOT_COLUMNS)})) AS repeated_rows
-FROM ({KEPT_ROWS_SQL}) kept
-GROUP BY dt
+FROM fund_snapshots
+WHERE papel IS NOT NULL AND segmento IS NOT NULL
+  AND regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(dt AS DATE) IS NOT NULL
+GROUP BY 1
 """
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept day: rows, distinct funds and sectors, repeated rows."""
-    return quality.daily_coverage(kept_rows(spark, data_dir))
+    return quality.daily_coverage(read_fund_snapshots(spark, data_dir))
 
 
 MULTI_SECTOR_DAYS_SQL = f"""
@@ -451,3 +453,34 @@ def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and sector (as spelled): rows, funds, mean price, total market
     value and mean dividend yield."""
     return summarize.sector_summary(kept_rows(spark, data_dir))
+
+
+FUND_VS_SECTOR_SQL = f"""
+SELECT dt, papel, segmento, cotacao_media_dia, mean AS cotacao_media_segmento,
+       CASE WHEN mean <> 0 THEN cotacao_media_dia / mean END AS relacao_vs_segmento,
+       CASE WHEN cotacao_media_dia IS NOT NULL THEN CAST(place AS INT) END AS posicao_no_segmento
+FROM (SELECT *, avg(cotacao_media_dia) OVER (PARTITION BY dt, segmento) AS mean,
+             rank() OVER (PARTITION BY dt, segmento ORDER BY cotacao_media_dia DESC NULLS LAST) AS place
+      FROM ({DAILY_BASE_SQL}) base) ranked
+"""
+
+
+def fund_vs_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's daily mean price against its sector's."""
+    return timeseries.against_sector(daily_base(spark, data_dir))
+
+
+FUND_PERFORMANCE_SQL = f"""
+WITH days AS (SELECT papel, dt, avg(cotacao) AS price FROM ({KEPT_ROWS_SQL}) kept GROUP BY papel, dt HAVING avg(cotacao) > 0),
+     falls AS (SELECT *, price / max(price) OVER (PARTITION BY papel ORDER BY dt) - 1 AS fall FROM days)
+SELECT papel, min(dt) AS first_day, max(dt) AS last_day, count(*) AS days,
+       arg_min(price, dt) AS first_price, arg_max(price, dt) AS last_price,
+       arg_max(price, dt) / arg_min(price, dt) - 1 AS total_return, min(fall) AS max_drawdown,
+       CASE WHEN min(fall) < 0 THEN min({{'fall': fall, 'dt': dt}}).dt END AS low_day
+FROM falls GROUP BY papel
+"""
+
+
+def fund_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund, its return over the whole history and its deepest fall."""
+    return timeseries.price_performance(kept_rows(spark, data_dir))

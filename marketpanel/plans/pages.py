@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketpanel.functions import utc_text
-from marketpanel.operators import clean, conform, extract, markup, timeseries
+from marketpanel.operators import clean, conform, extract, timeseries
 from marketpanel.schemas import (
     ADDRESS_CLASS,
     FUND_LISTING_COLUMNS,
@@ -52,10 +52,9 @@ def page_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_markup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fund table rows read with the tolerant parser, which repairs unclosed
-    cells and rows, ignores stray end tags and reads nested tables; on
-    well-formed pages it gives the same rows as the native extraction."""
-    return markup.tolerant_table_rows(read_pages(spark, data_dir), FUND_TABLE_ID, ADDRESS_CLASS)
+    """Fund table rows, without address cells, of well-formed and broken pages alike."""
+    broken = spark.read.parquet(table_path(data_dir, "broken_pages"))
+    return extract.drop_cells(read_pages(spark, data_dir).unionByName(broken), ADDRESS_CLASS, FUND_TABLE_ID)
 
 
 _SCRAPE_SCHEMA_FUND = T.StructType(
@@ -144,8 +143,8 @@ def ingest_pages(pages: DataFrame, landing: str, report: str, strict: bool = Fal
 
     Each page's tables are extracted once into a work table of cell texts
     (under ``work``, by default a fresh folder in the shared work folder);
-    the report and the rows are both derived from it, so the regular
-    expressions run over the HTML once and the lineage is cut there.
+    the report and the rows are both derived from it, so each page is
+    parsed once and the lineage is cut there.
 
     One bad page must not stop the rest, so by default it is reported and
     skipped; ``strict=True`` fails the job, before anything is landed, when

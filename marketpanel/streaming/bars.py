@@ -9,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators import bars
 from marketpanel.schemas import PRICE_BARS
+from marketpanel.session import path_exists
 
 REFINED_ORDER = (
     "ticker", "date", "close", "high", "low", "open", "volume",
     "media_movel_3_dias", "data_processamento",
 )
 
+# The ticker is the partition column, so its type must be given, not guessed from folder names.
+REFINED_SCHEMA = (
+    "date DATE, close DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, volume BIGINT, "
+    "media_movel_3_dias DOUBLE, data_processamento TIMESTAMP, fetched_at TIMESTAMP, ticker STRING"
+)
+
 
 def bar_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                recursive: bool = False) -> DataFrame:
@@ -55,16 +62,15 @@ class BarRefresher:
         # The tickers of one batch: a list bounded by the instruments, so the
         # stored bars are read from those ticker partitions only.
         touched = [r[0] for r in incoming.select("ticker").distinct().collect()]
-        try:
-            stored = spark.read.parquet(self.path).filter(F.col("ticker").isin(touched)).select(*cols)
-            candidates = stored.unionByName(incoming)
-        except Exception:
-            candidates = incoming
+        candidates = incoming
+        if path_exists(spark, self.path):
+            stored = spark.read.schema(REFINED_SCHEMA).parquet(self.path).filter(F.col("ticker").isin(touched))
+            candidates = stored.select(*cols).unionByName(incoming)
         current = bars.pick_current(candidates)
         refreshed = bars.moving_average_bars(current).withColumn(
             "data_processamento", F.lit(at).cast("timestamp")
         )
-        staging = f"{self.staging_root}/batch={batch_id}"
+        staging = f"{self.staging_root}/merged"
         refreshed.select(*REFINED_ORDER, "fetched_at").write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
@@ -88,4 +94,4 @@ def refresh_bars(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuer
 
 def read_refined_bars(spark: SparkSession, path: str) -> DataFrame:
     """The refined bars kept by ``refresh_bars``, in table column order."""
-    return spark.read.parquet(path).select(*REFINED_ORDER)
+    return spark.read.schema(REFINED_SCHEMA).parquet(path).select(*REFINED_ORDER)

@@ -15,7 +15,8 @@ def counted_arrivals(events: DataFrame, prefix: str = "raw/", suffix: str = ".pa
     day of its first ``dt=YYYY-MM-DD`` path segment (NULL when none is
     valid). Removals, other objects and other prefixes are dropped; the test
     is case-sensitive. Row-local, so it runs on a stream."""
-    key = F.try_url_decode(F.col("object_key"))
+    # A percent sign that begins no escape stands for itself.
+    key = F.try_url_decode(F.regexp_replace("object_key", "%(?![0-9A-Fa-f]{2})", "%25"))
     day_text = F.regexp_extract(key, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1)
     return (
         events.withColumn("key", key)

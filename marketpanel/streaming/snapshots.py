@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators import conform, summarize, timeseries
 from marketpanel.schemas import DETAIL_RENAMES, RAW_SNAPSHOT
+from marketpanel.session import path_exists
 from marketpanel.sources import catalog
 
 
@@ -101,14 +102,8 @@ class ArrivalRefresher:
         Only those folders are listed, so a batch costs what its days hold,
         not what the whole history holds. A day whose folder is gone reads
         as no rows."""
-        jvm = spark._jvm
-        conf = spark._jsc.hadoopConfiguration()
-        paths = []
-        for d in days:
-            folder = f"{self.landing.rstrip('/')}/dt={d}"
-            p = jvm.org.apache.hadoop.fs.Path(folder)
-            if p.getFileSystem(conf).exists(p):
-                paths.append(folder)
+        folders = [f"{self.landing.rstrip('/')}/dt={d}" for d in days]
+        paths = [folder for folder in folders if path_exists(spark, folder)]
         if not paths:
             return spark.createDataFrame([], RAW_SNAPSHOT)
         return (
@@ -120,23 +115,26 @@ class ArrivalRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = sorted(
-            {r["dt"] for r in batch.select("dt").distinct().collect() if r["dt"] is not None}
-        )
-        if not days:
+        typed_days = sorted(r["dt"] for r in batch.select("dt").distinct().collect() if is_day(r["dt"]))
+        if not typed_days:
             return
-        typed_days = [d for d in days if is_day(d)]
         kept = conform.kept_snapshots(self._read_days(spark, typed_days))
-        summary = summarize.daily_summary(kept)
-        detail = conform.rename_columns(kept, DETAIL_RENAMES)
+        # The touched days are aggregated once, then read back for each use.
+        staging = f"{self.base_path}/staging/daily_summary"
+        summarize.daily_summary(kept).write.mode("overwrite").parquet(staging)
+        summary = spark.read.parquet(staging)
+        present = {str(r["dt"]) for r in summary.select("dt").distinct().collect()}
+        detail = catalog.split_large_folders(
+            conform.rename_columns(kept, DETAIL_RENAMES), summary, self.partition_by, "qtd_registros"
+        )
         summary_t, detail_t, _ = self.tables()
         for name, rows, table in ((summary_t, summary, "daily_summary"),
                                   (detail_t, detail, "renamed_detail")):
             if catalog.table_exists(spark, name):
-                catalog.replace_days(spark, rows, name, typed_days)
+                catalog.replace_days(spark, rows, name, typed_days, present)
             else:
                 catalog.publish_table(rows, self.database, table, f"{self.base_path}/{table}",
-                                      self.partition_by, replace="table")
+                                      self.partition_by, replace="table", arranged=rows is detail)
         published = spark.table(summary_t)
         indicators = timeseries.indicators_from_base(summarize.base_from_summary(published))
         catalog.publish_table(indicators, self.database, "ticker_indicators",
@@ -144,6 +142,15 @@ class ArrivalRefresher:
                               replace="table")
 
 
+def arrived_days(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream with the ``dt`` of each new ``.parquet`` file's folder, also of files without rows."""
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = files.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+    return files.load(landing).select(F.regexp_extract("path", "/dt=([^/]+)/[^/]*$", 1).alias("dt"))
+
+
 def refresh_on_arrival(spark: SparkSession, landing: str, database: str, base_path: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        partition_by=("dt",), database_location: str | None = None) -> StreamingQuery:
@@ -151,9 +158,8 @@ def refresh_on_arrival(spark: SparkSession, landing: str, database: str, base_pa
     snapshot files); processes what has arrived and stops. The database is
     created (at ``database_location`` if given) when missing."""
     catalog.ensure_database(spark, database, database_location)
-    stream = snapshot_stream(spark, landing, RAW_SNAPSHOT, max_files_per_trigger)
     return (
-        stream.select("dt").writeStream.foreachBatch(
+        arrived_days(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
             ArrivalRefresher(landing, database, base_path, partition_by))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -176,15 +182,12 @@ def upsert_by_key(updates: DataFrame, path: str, keys, day_col: str, staging: st
     spark = updates.sparkSession
     keys = list(keys)
     merged = updates
-    try:
-        current = spark.read.parquet(path)
-    except Exception:
-        current = None
-    if current is not None:
+    if path_exists(spark, path):
         # The days of one batch: a short list, so the read of the existing
         # folder is pruned to those day partitions at planning time.
         touched = [r[0] for r in updates.select(day_col).distinct().collect()]
-        old = current.filter(F.col(day_col).isin(touched))
+        old = spark.read.schema(updates.schema).parquet(path).filter(F.col(day_col).isin(touched))
+        old = old.select(*updates.columns)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(staging)
     (
@@ -207,7 +210,7 @@ class SummaryUpserter:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         # The batch's updated groups are written once, so the stateful
         # aggregation behind them runs once, then read back for the merge.
-        staging = f"{self.staging_root}/batch={batch_id}"
+        staging = self.staging_root
         updates.write.mode("overwrite").parquet(f"{staging}/updates")
         written = updates.sparkSession.read.parquet(f"{staging}/updates")
         if written.isEmpty():

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators import conform, timeseries
-from marketpanel.plans import bars, pages
-from tests.compare import normalize, spark_rows
+from marketpanel.plans import bars, fund_tables, pages
+from tests.compare import assert_same, normalize, spark_rows
 
 
 def test_scrapes_equal_extracted_rows(spark, sf001):
@@ -45,3 +46,12 @@ def test_ingest_reports_every_skipped_page(spark, sf001, scratch):
     reported = {r.page_id for r in spark.read.parquet(f"{base}/skipped").collect()}
     assert reported == bad
     assert {r.page_id for r in landed.select("page_id").distinct().collect()}.isdisjoint(bad)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (fund_tables.fund_vs_sector, fund_tables.FUND_VS_SECTOR_SQL),
+    (fund_tables.fund_performance, fund_tables.FUND_PERFORMANCE_SQL),
+    (bars.monthly_price_bars, bars.MONTHLY_PRICE_BARS_SQL),
+])
+def test_comparisons_equal_their_sql(spark, sf0001, job, sql):
+    assert_same(job(spark, sf0001), sf0001, sql, places=9)

@@ -38,7 +38,7 @@ def test_page_extraction_needs_no_shuffle(spark, sf001):
 
     plan = _plan(pages.fund_listing_rows(spark, sf001))
     assert "Exchange" not in plan
-    assert plan.count("regexp_extract_all") <= 3
+    assert plan.count("ArrowEvalPython") == 1 or plan.count("ArrowEvalPython [") == 1
 
 
 def test_coverage_scans_once(spark, sf001):

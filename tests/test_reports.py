@@ -60,3 +60,40 @@ def test_profile_merges_sketches_across_many_tasks(spark, sf001):
         # below the sketch's nominal size the merged estimate is exact
         assert got[name].distinct_estimate == exact
         assert got[name].row_count == raw.count()
+
+
+def test_coverage_compares_rows_as_they_landed(spark):
+    from pyspark.sql import functions as F
+
+    from marketpanel.operators import quality
+    from tests.test_indicators import golden_raw
+
+    one = golden_raw(spark).filter(F.col("dt") == "2024-01-02").limit(1)
+    times = [one.withColumn("timestamp_ingestao", F.lit(t)) for t in ("unreadable", "also unreadable", "unreadable")]
+    row = quality.daily_coverage(times[0].union(times[1]).union(times[2])).first()
+    assert (row.rows, row.repeated_rows) == (3, 1)
+
+
+def test_preview_rows_are_rows_of_the_detail(spark, sf0001):
+    from collections import Counter
+
+    preview = Counter(map(tuple, fund_tables.detail_preview(spark, sf0001).collect()))
+    assert sum(preview.values()) == 20
+    assert not preview - Counter(map(tuple, fund_tables.renamed_detail(spark, sf0001).collect()))
+
+
+def test_stock_profile_counts(spark, sf0001):
+    path = os.path.join(sf0001, "stock_listing_text.parquet")
+    rows, filled = duckdb.sql(f"SELECT count(*), count(dy) FROM '{path}'").fetchall()[0]
+    found = {r.stage: r for r in listings.profile_stock_columns(spark, sf0001).collect() if r.column_name == "dy"}
+    assert len(found) == 2
+    assert {(r.row_count, r.non_null) for r in found.values()} == {(rows, filled)}
+
+
+def test_bar_table_holds_the_current_bars(spark, sf0001):
+    from marketpanel.plans import bars
+
+    columns = ["ticker", "date", "close", "volume"]
+    got = bars.register_price_bar_table(spark, sf0001).select(columns)
+    expected = bars.current_price_bars(spark, sf0001).select(columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

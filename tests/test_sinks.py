@@ -75,7 +75,7 @@ def test_publish_twice_never_duplicates(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, summary.collect()), key=str)
     # a day replaced by fewer tickers loses the others
     catalog.replace_days(spark, summary.filter(F.col("papel") == "BBBB11"), f"{db}.daily_summary",
-                         ["2024-01-02"])
+                         ["2024-01-02"], {"2024-01-02"})
     day = spark.table(f"{db}.daily_summary").filter(F.col("dt") == "2024-01-02")
     assert {r.papel for r in day.collect()} == {"BBBB11"}
 
@@ -118,6 +118,46 @@ def test_replace_days_removes_a_day_left_empty(spark, scratch):
     catalog.ensure_database(spark, db, os.path.join(scratch, "db"))
     catalog.publish_table(summary, db, "s", os.path.join(scratch, "s"), ("dt",), replace="table")
     keep = summary.filter(F.col("dt") != "2024-01-02")
-    catalog.replace_days(spark, keep, f"{db}.s", ["2024-01-02", "2024-01-03"])
+    catalog.replace_days(spark, keep, f"{db}.s", ["2024-01-02", "2024-01-03"], {"2024-01-03"})
     back = catalog.read_table(spark, f"{db}.s").select(*summary.columns)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, keep.collect()), key=str)
+
+
+def test_history_reader_accepts_a_day_of_mixed_types(spark, scratch):
+    raw = golden_raw(spark).filter(F.col("dt").isin("2024-01-01", "2024-01-02"))
+    path = os.path.join(scratch, "mixed")
+    raw.write.partitionBy("dt").parquet(path)
+    more = raw.filter(F.col("dt") == "2024-01-02").withColumn("cotacao", F.lit(7).cast("bigint"))
+    more.write.partitionBy("dt").mode("append").parquet(path)
+    expected = raw.unionByName(more.withColumn("cotacao", F.lit(7.0)))
+    back = snapshots.read_snapshots(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_empty_ticker_survives_publishing(spark, scratch):
+    raw = golden_raw(spark).filter(F.col("dt") == "2024-01-02").withColumn("papel", F.lit(""))
+    summary = summarize.daily_summary(conform.kept_snapshots(raw))
+    name = catalog.publish_table(summary, "marketpanel_test_empty", "s", os.path.join(scratch, "s"))
+    assert {r.papel for r in catalog.read_published(spark, name).collect()} == {""}
+
+
+def test_large_folders_are_split(spark, scratch):
+    rows = spark.range(100).select(F.lit("2024-01-02").alias("dt"), "id")
+    counts = spark.createDataFrame([("2024-01-02", 100)], "dt string, n long")
+    out = os.path.join(scratch, "split")
+    catalog.split_large_folders(rows, counts, ("dt",), "n", rows_per_file=30).write.partitionBy("dt").parquet(out)
+    assert spark.read.parquet(out).count() == 100
+    assert len([f for f in os.listdir(f"{out}/dt=2024-01-02") if f.endswith(".parquet")]) > 1
+
+
+def test_refined_bars_can_be_rebuilt_in_one_session(spark, scratch):
+    import datetime as dt
+
+    from marketpanel.plans.bars import refine_bars
+    from marketpanel.schemas import PRICE_BARS
+
+    at = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+    for close in (10.0, 11.0):
+        bars = spark.createDataFrame([("T1", dt.date(2024, 1, 2), 1.0, 2.0, 0.5, close, 5, at)], PRICE_BARS)
+        table = refine_bars(bars, os.path.join(scratch, "bars"), "default.rebuilt_bars", at)
+        assert [r.close for r in table.collect()] == [close]

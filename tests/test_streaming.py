@@ -63,6 +63,15 @@ def test_refresh_on_arrival_matches_rebuild(spark, scratch):
     check(present)
     summary = catalog.read_table(spark, f"{db}.daily_summary")
     assert summary.filter(F.col("papel") == "BBBB11").count() == 0
+    # the same day is replaced by a file without rows
+    for f in os.listdir(day):
+        if f.endswith(".parquet"):
+            os.remove(os.path.join(day, f))
+    raw.drop("dt").limit(0).coalesce(1).write.mode("append").parquet(day)
+    run()
+    check(raw.filter(F.col("dt") != "2024-01-02"))
+    for table in ("daily_summary", "renamed_detail"):
+        assert catalog.read_table(spark, f"{db}.{table}").filter(F.col("dt") == "2024-01-02").count() == 0
 
 
 def test_streaming_summary_matches_batch(spark, scratch):
@@ -113,8 +122,32 @@ def test_notification_filter(spark):
         (5, t, "ObjectCreated:Put", "b", "raw/x/dt=2024-01-06/d.PARQUET", 1, "s4"),
         (6, t, "ObjectCreated:Put", "b", "inputs/dt=2024-01-06/e.parquet", 1, "s5"),
         (7, t, "ObjectCreated:Put", "b", "raw/x/f.parquet", 1, "s6"),
+        (8, t, "ObjectCreated:Put", "b", "raw/dt=2024-01-07/100%_a.parquet", 1, "s7"),
     ], "event_id long, event_time timestamp, event_name string, bucket string, "
        "object_key string, object_size long, sequencer string")
     days = {r.dt: (r.new_files, r.events) for r in
             notifications.refresh_days(notifications.counted_arrivals(events)).collect()}
-    assert days == {dt.date(2024, 1, 5): (1, 2), None: (1, 1)}
+    assert days == {dt.date(2024, 1, 5): (1, 2), dt.date(2024, 1, 7): (1, 1), None: (1, 1)}
+
+
+def test_unreadable_history_stops_the_refresh(spark, scratch):
+    import datetime as dt
+
+    import pytest
+
+    at = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+    out = os.path.join(scratch, "refined")
+    refresh = bar_streams.BarRefresher(out, os.path.join(scratch, "staging"))
+
+    def bar(day):
+        return spark.createDataFrame([("0071", dt.date(2024, 1, day), 1.0, 2.0, 0.5, 10.0, 5, at)], PRICE_BARS)
+
+    refresh(bar(2), 0)
+    assert [r.ticker for r in bar_streams.read_refined_bars(spark, out).collect()] == ["0071"]
+    stored = os.path.join(out, "ticker=0071")
+    before = sorted(os.listdir(stored))
+    with open(os.path.join(stored, "part-broken.parquet"), "w") as f:
+        f.write("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        refresh(bar(3), 1)
+    assert sorted(os.listdir(stored)) == sorted([*before, "part-broken.parquet"])
