@@ -45,7 +45,7 @@ def domain_posteriors(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id"
                 n, bucket = len(words.counts), buckets(words)
                 text = np.repeat(np.arange(n), words.counts)
                 total = np.stack([np.bincount(text, column[bucket], n) for column in model.T], axis=1)
-                total *= (np.minimum(words.counts, 20) / np.maximum(words.counts, 1))[:, None]
+                total = total * (np.minimum(words.counts, 20) / np.maximum(words.counts, 1))[:, None]
                 odds = np.exp(total - total.max(axis=1, keepdims=True))
                 posterior = pa.array(list(odds / odds.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays(
