@@ -50,10 +50,13 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def training_bags(labelled: DataFrame, max_rows: int) -> tuple[list, np.ndarray, np.ndarray]:
     """Labels, and the distinct (row, bucket) pairs, of a bounded sample of labelled texts.
 
-    ``labelled`` has the columns ``id``, ``label`` and ``text``. Beyond ``max_rows`` rows, those with
-    the smallest hashes of their ids are taken, whatever the order of the table.
+    ``labelled`` has the columns ``id``, ``label`` and ``text``. Of more than ``max_rows`` rows, about as
+    many are taken, by the hashes of their ids and so whatever the order of the table.
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    sample = labelled.where("label is not null")
+    n_rows = sample.count()
+    if n_rows > max_rows:
+        sample = sample.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int((1 << 40) * max_rows / n_rows))
     table = sample.select(F.col("label").cast("string"), F.col("text").cast("string")).mapInArrow(_bags, "label string, bag array<int>").toArrow()
     bags = table["bag"].combine_chunks()
     rows = np.repeat(np.arange(len(table)), np.diff(bags.offsets.to_numpy()))
