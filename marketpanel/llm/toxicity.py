@@ -88,8 +88,8 @@ def train_toxicity(
         change = swap_penalty * 2 * (swapped - score[at])
         up, down = change * swapped * (1 - swapped), change * score[at] * (1 - score[at])
         by_row = error + np.bincount(at, up - down, n)
-        slope = np.bincount(feature, by_row[row], len(chosen))
-        slope += np.bincount(new, up, len(chosen)) - np.bincount(old, up, len(chosen)) + 0.05 * weights
+        swap_slope = np.bincount(new, up, len(chosen)) - np.bincount(old, up, len(chosen))
+        slope = np.bincount(feature, by_row[row], len(chosen)) + swap_slope + 0.05 * weights
         slope = np.append(slope, by_row.sum()) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)

@@ -109,6 +109,13 @@ def test_swapped_group_names_do_not_change_the_score(spark):
     assert held[3] > 0.5 > held[2]
 
 
+def test_labels_without_any_telling_word(spark):
+    labelled = spark.createDataFrame([(1, "1", "a b"), (2, "0", "c d"), (3, "0", None)], "id long, label string, text string")
+    model = toxicity.train_toxicity(labelled)
+    score = toxicity.toxicity_scores(spark.createDataFrame([(1, "a")], "doc_id long, text string"), model).first().score
+    assert 0.2 < score < 0.5
+
+
 def test_patience_alignment_and_notices(spark):
     assert licenses.patience_alignment([1, 9, 2, 3, 8, 4], [1, 2, 3, 7, 4]) == [(0, 0), (2, 1), (3, 2), (5, 4)]
     texts = ["é Released, under the MIT license! bye", "Licensed under CC BY-NC 4.0.", "the license under version", "released under a MIT License"]
