@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from marketpanel.functions import utc_text
+from marketpanel.functions import strict_date, utc_text
 from marketpanel.operators import clean, conform, extract, timeseries
+from marketpanel.operators.panel import ticker_key
 from marketpanel.schemas import (
     ADDRESS_CLASS,
     FUND_LISTING_COLUMNS,
     FUND_MEASURES,
     FUND_TABLE_ID,
+    RAW_SNAPSHOT,
+    SNAPSHOT_COLUMNS,
     STOCK_LISTING_COLUMNS,
 )
 from marketpanel.session import run_dir, session_time_zone, table_path
@@ -94,13 +97,14 @@ def snapshot_rows(pages: DataFrame, source: str = PAGE_SOURCE) -> DataFrame:
     return _stamp_rows(rows, source)
 
 
-def _stamp_rows(rows: DataFrame, source: str) -> DataFrame:
+def _stamp_rows(rows: DataFrame, source: str, keep=()) -> DataFrame:
     tz = session_time_zone(rows.sparkSession)
     cleaned = clean.clean_numbers(rows, FUND_MEASURES)
     day = utc_text(F.col("fetched_at"), "yyyy-MM-dd", tz)
     return cleaned.select(
         "page_id",
         "row_pos",
+        *keep,
         *FUND_LISTING_COLUMNS,
         day.alias("data_ingestao"),
         utc_text(F.col("fetched_at"), "yyyy-MM-dd HH:mm:ss", tz).alias("timestamp_ingestao"),
@@ -177,3 +181,30 @@ def pages_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages straight to the per-fund indicator table, nothing landed."""
     rows = snapshot_rows(read_pages(spark, data_dir))
     return timeseries.ticker_indicators(conform.kept_snapshots(rows))
+
+
+_BACKFILLED_SCHEMA = T.StructType([*RAW_SNAPSHOT.fields, T.StructField("backfilled", T.BooleanType())])
+
+
+def landed_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Rows of a landing folder, with ``backfilled`` true for those added from pages."""
+    rows = spark.read.schema(_BACKFILLED_SCHEMA).parquet(landing)
+    return rows.select(*SNAPSHOT_COLUMNS, F.coalesce("backfilled", F.lit(False)).alias("backfilled"))
+
+
+def backfill_from_pages(pages: DataFrame, landing: str) -> None:
+    """Add to the landed history the funds and days that only the stored pages have.
+
+    A fund's day is added if no landed row has that day and ticker, whatever the
+    ticker's case and surrounding white space; of several pages, the one fetched last
+    counts. New files join those under the ``dt`` folders, which stay as they are,
+    so a second run finds nothing to add.
+    """
+    landed = landed_history(pages.sparkSession, landing)
+    have = landed.select(strict_date("dt").alias("day"), ticker_key("papel").alias("ticker")).distinct()
+    rows = _stamp_rows(extract.fund_listing(pages, keep=("page_id", "fetched_at")), PAGE_SOURCE, keep=("fetched_at",))
+    found = rows.withColumns({"day": strict_date("dt"), "ticker": ticker_key("papel")}).filter("ticker <> ''")
+    last = F.max(F.struct("fetched_at", "page_id", "row_pos", *SNAPSHOT_COLUMNS)).alias("last")
+    missing = found.join(have, ["day", "ticker"], "left_anti").groupBy("day", "ticker").agg(last)
+    added = missing.select(*(f"last.{c}" for c in SNAPSHOT_COLUMNS), F.lit(True).alias("backfilled"))
+    added.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(landing)

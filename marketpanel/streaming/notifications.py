@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.functions import strict_date
 from marketpanel.schemas import FILE_EVENTS
 
 
+def decoded_key(key: str) -> Column:
+    """An object key as notifications send it, decoded as a URL form value.
+
+    A percent sign that begins no escape stands for itself.
+    """
+    return F.try_url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
+
+
+def landing_day(key: str) -> Column:
+    """The day of the key's first ``dt=YYYY-MM-DD`` path segment, or NULL."""
+    return strict_date(F.regexp_extract(key, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1))
+
+
 def counted_arrivals(events: DataFrame, prefix: str = "raw/", suffix: str = ".parquet") -> DataFrame:
     """Creation events of ``.parquet`` objects under ``prefix``, with the key
     decoded as a URL form value (``+`` is a space, ``%XX`` escapes) and the
     day of its first ``dt=YYYY-MM-DD`` path segment (NULL when none is
     valid). Removals, other objects and other prefixes are dropped; the test
     is case-sensitive. Row-local, so it runs on a stream."""
-    # A percent sign that begins no escape stands for itself.
-    key = F.try_url_decode(F.regexp_replace("object_key", "%(?![0-9A-Fa-f]{2})", "%25"))
-    day_text = F.regexp_extract(key, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1)
+    key = decoded_key("object_key")
     return (
         events.withColumn("key", key)
         .filter(
@@ -26,7 +37,7 @@ def counted_arrivals(events: DataFrame, prefix: str = "raw/", suffix: str = ".pa
             & F.col("key").endswith(suffix)
         )
         .select(
-            strict_date(F.when(day_text != "", day_text)).alias("dt"),
+            landing_day("key").alias("dt"),
             "key",
             "event_time",
             "event_id",
