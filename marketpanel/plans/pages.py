@@ -40,8 +40,12 @@ def drop_address_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named text rows of the 13 fund listing columns."""
-    return extract.fund_listing(read_pages(spark, data_dir))
+    """Named text rows of the 13 fund listing columns.
+
+    Rows with more cells are left out. Jobs that save or land listings trust no
+    page that has such a row.
+    """
+    return extract.fitting_rows(read_pages(spark, data_dir))
 
 
 def stock_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
