@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.blocks import across, in_block_pairs, whole_groups
+from marketpanel.llm.blocks import across, in_block_pairs, spanning_pairs, whole_groups
 from marketpanel.llm.components import connected_components
 from marketpanel.llm.stages import stored
 
-SPILL = 0.05
+# How far the halves of a split overlap, in standard deviations of a random unit vector's projection.
+SPILL = 0.2
 LEAF_ROWS = 512
+MATRIX_ROWS = 2048
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -33,8 +35,8 @@ def leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> I
     """
     if len(rows) > LEAF_ROWS:
         at = vectors[rows] @ rng.standard_normal(vectors.shape[1])
-        middle, spill = np.median(at), SPILL * np.sqrt(vectors.shape[1] / 64) * 8
-        sides = rows[at <= middle + spill], rows[at >= middle - spill]
+        middle = np.median(at)
+        sides = rows[at <= middle + SPILL], rows[at >= middle - SPILL]
         if max(map(len, sides)) <= 0.9 * len(rows):
             for side in sides:
                 yield from leaves(vectors, side, rng)
@@ -42,15 +44,22 @@ def leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> I
     yield rows
 
 
-def reached(vectors: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, int]]:
-    """Rows that links reach, each time with the first row of their component."""
+def reached(vectors: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that links reach, each with the first row of its component."""
+    if len(rows) <= MATRIX_ROWS:
+        linked = vectors[rows] @ vectors[rows].T >= least
+        np.fill_diagonal(linked, False)
+        members, roots = spanning_pairs(linked)
+        yield rows[np.array(members, int)], rows[np.array(roots, int)]
+        return
+    # Rows too close together to be split: few components, so few rounds over those left.
     while len(rows) > 1:
         root, rows = int(rows[0]), rows[1:]
         front = np.array([root])
         while len(front) and len(rows):
             hit = (vectors[front[:256]] @ vectors[rows].T >= least).any(axis=0)
             if hit.any():
-                yield rows[hit], root
+                yield rows[hit], np.full(np.count_nonzero(hit), root)
             front, rows = np.concatenate([front[256:], rows[hit]]), rows[~hit]
 
 
@@ -66,7 +75,7 @@ def _leaf_links(least: float):
                 for leaf in leaves(vectors, np.arange(hi - lo), rng):
                     for found, root in reached(vectors, leaf, least):
                         a.append(ids[lo + found])
-                        b.append(np.full(len(found), ids[lo + root]))
+                        b.append(ids[lo + root])
             none = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *a])), pa.array(np.concatenate([none, *b]))], names=["a", "b"])
 
@@ -165,7 +174,7 @@ def similar_vectors(
 
 def _direction(x, place):
     """A vector's component times that of a random direction, the same for all rows of a part."""
-    return x * F.signum(F.xxhash64("node", place).cast("double")) / F.sqrt(F.size("vector"))
+    return x * F.signum(F.xxhash64("node", place).cast("double"))
 
 
 def _length(vector: str):
