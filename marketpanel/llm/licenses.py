@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -77,18 +78,45 @@ def patience_alignment(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _closest(text: list[int], template: list[int], room: int, joined: set[int]) -> list[tuple[int, int]]:
+    """The alignment of a template with the beginning of a text, over up to ``room`` more words than it has.
+
+    Shorter beginnings come first, so that a notice does not reach into the next one.
+    Places in ``joined`` must have the word after them directly after them in the text too.
+    """
+    best, more = [], 0
+    while True:
+        pairs = patience_alignment(text[: len(template) + more], template)
+        at = {b: a for a, b in pairs}
+        if len(pairs) > len(best) and all(at.get(k, -2) + 1 == at.get(k + 1) for k in joined):
+            best = pairs
+        if len(best) == len(template) or more == room or len(template) + more >= len(text):
+            return best
+        more = min(max(1, 2 * more), room)
+
+
 class NoticeFinder:
-    """Finds the best match of each template in each text of a chunk."""
+    """Finds every match of each template in each text of a chunk.
+
+    Words of a template in square brackets must all match, with nothing between them.
+    """
 
     def __init__(self, notices: dict[str, tuple[str, ...]], least_coverage: float):
         self.names = [name for name, texts in notices.items() for _ in texts]
-        words = list(bag_reader().chunks(pa.array([t for texts in notices.values() for t in texts], pa.string())))
-        self.templates = [w.hashes[lo:hi] for w in words for lo, hi in zip(w.first[:-1], w.first[1:], strict=True)]
+        parts = [re.split(r"[\[\]]", text) for texts in notices.values() for text in texts]
+        chunks = bag_reader().chunks(pa.array([part for text in parts for part in text], pa.string()))
+        words = iter([w.hashes[lo:hi] for w in chunks for lo, hi in zip(w.first[:-1], w.first[1:], strict=True)])
+        self.templates, self.telling = [], []
+        for text in parts:
+            own = [next(words) for _ in text]
+            ends = np.cumsum([len(w) for w in own]).tolist()
+            self.templates.append(np.concatenate(own))
+            self.telling.append([range(ends[k - 1], ends[k]) for k in range(1, len(own), 2)])
         self.known = np.unique(np.concatenate(self.templates))
         self.uses = np.zeros((len(self.known), len(self.templates)), np.float32)
         for k, template in enumerate(self.templates):
             np.add.at(self.uses[:, k], np.searchsorted(self.known, template), 1)
-        self.least = np.array([least_coverage * len(t) for t in self.templates])
+        self.least = np.array([least_coverage * len(t) - 1e-6 for t in self.templates])
 
     def find(self, words: Words) -> list[list[dict]]:
         found = [[] for _ in words.counts]
@@ -97,45 +125,57 @@ class NoticeFinder:
         present = np.zeros((len(found), len(self.known)), np.float32)
         present[np.searchsorted(words.first, hit, "right") - 1, place[hit]] = 1
         # A template cannot be covered further than by the words that the text has at all.
-        for text, k in np.argwhere(present @ self.uses >= self.least - 1e-6).tolist():
+        for text, k in np.argwhere(present @ self.uses >= self.least).tolist():
             first, end = int(words.first[text]), int(words.first[text + 1])
-            match = self._best(words.hashes[first:end], k)
-            if len(match) >= self.least[k]:
-                begin, data = words.text_bounds[text], words.data
-                chars = [np.count_nonzero((data[begin:x] & 0xC0) != 0x80) for x in (words.starts[first + match[0]], words.ends[first + match[-1]])]
-                notice = {"license": self.names[k], "coverage": len(match) / len(self.templates[k]), "begin": chars[0], "end": chars[1]}
-                found[text].append((len(match), notice))
-        return [self._apart(notices) for notices in found]
-
-    @staticmethod
-    def _apart(notices: list[tuple[int, dict]]) -> list[dict]:
-        """Of notices that overlap, the one with the most words in common."""
-        kept: list[dict] = []
-        for _, one in sorted(notices, key=lambda x: (-x[0], x[1]["license"])):
-            if all(one["end"] <= other["begin"] or other["end"] <= one["begin"] for other in kept):
-                kept.append(one)
-        return sorted(kept, key=lambda x: x["begin"])
-
-    def _best(self, text: np.ndarray, k: int) -> list[int]:
-        """Places in the text of the template's words, where most of them align."""
+            found[text] += [(n, first + lo, first + hi, k) for n, lo, hi in self._matches(words.hashes[first:end], k)]
+        return [[self._notice(words, text, *match) for match in self._apart(matches)] for text, matches in enumerate(found)]
+
+    def _notice(self, words: Words, text: int, n: int, lo: int, hi: int, k: int) -> dict:
+        begin, data = words.text_bounds[text], words.data
+        chars = [np.count_nonzero((data[begin:x] & 0xC0) != 0x80) for x in (words.starts[lo], words.ends[hi])]
+        return {"license": self.names[k], "coverage": n / len(self.templates[k]), "begin": chars[0], "end": chars[1]}
+
+    def _apart(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """Of matches that overlap, the one with the most words in common, in the shortest stretch."""
+        kept: list[tuple[int, int, int, int]] = []
+        for one in sorted(matches, key=lambda m: (-m[0], m[2] - m[1], self.names[m[3]], m[1])):
+            at = bisect_left(kept, one[1], key=lambda m: m[1])
+            if (at == 0 or kept[at - 1][2] < one[1]) and (at == len(kept) or one[2] < kept[at][1]):
+                kept.insert(at, one)
+        return kept
+
+    def _anchors(self, text: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """Places in the text and the template at least one of which belongs to each match."""
         template = self.templates[k]
+        if self.telling[k]:
+            run = self.telling[k][0]
+            at = np.arange(max(0, len(text) - len(run) + 1))
+            for step, j in enumerate(run):
+                at = at[text[at + step] == template[j]]
+            return [(x, run[0]) for x in at.tolist()]
         rarity = sorted((n, j) for j, n in enumerate(np.count_nonzero(text == w) for w in template) if n)
         # A match may lack some template words, so one more of the rarest than that are tried.
         tries = int(len(template) - self.least[k]) + 1
-        best, seen = [], set()
-        for _, j in rarity[:tries]:
-            for at in np.flatnonzero(text == template[j]).tolist():
-                lo = max(0, at - j - len(template) // 4)
-                if lo // 4 in seen:
-                    continue
-                seen.add(lo // 4)
-                part = text[lo : at - j + len(template) + len(template) // 4 + 1].tolist()
-                match = [lo + x for x, _ in patience_alignment(part, template.tolist())]
-                if len(match) > len(best):
-                    best = match
-                if len(best) == len(template):
-                    return best
-        return best
+        return [(x, j) for _, j in rarity[:tries] for x in np.flatnonzero(text == template[j]).tolist()]
+
+    def _matches(self, text: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
+        """Words in common, first place and last place of each stretch of the text that covers the template."""
+        template = self.templates[k].tolist()
+        needed = {j for run in self.telling[k] for j in run}
+        joined = {j for run in self.telling[k] for j in run[:-1]}
+        room, taken = len(template) // 4 + 1, set()
+        for at, j in self._anchors(text, k):
+            if at in taken:
+                continue
+            before = text[max(0, at - j - room) : at][::-1].tolist()
+            after = text[at : at + len(template) - j + room].tolist()
+            left = _closest(before, template[:j][::-1], room, {j - 2 - x for x in joined if x < j})
+            right = _closest(after, template[j:], room, {x - j for x in joined if x >= j})
+            match = sorted([(at - 1 - x, j - 1 - y) for x, y in left] + [(at + x, j + y) for x, y in right])
+            if len(match) >= self.least[k] and needed <= {y for _, y in match}:
+                yield len(match), match[0][0], match[-1][0]
+                if len(match) == len(template):
+                    taken.update(x for x, _ in match)
 
 
 def license_notices(
@@ -149,9 +189,9 @@ def license_notices(
 
     Each notice has its ``license``, the ``coverage`` (the share of the template's words that
     the text has in the same order), and ``begin`` and ``end`` in characters. Words are compared
-    without case and punctuation. A template counts once per text, where it fits
-    best, if at least ``least_coverage`` is covered; of overlapping notices, the one
-    with the most words in common counts. Null texts have no notices.
+    without case and punctuation. Every stretch of the text that covers at least
+    ``least_coverage`` of a template counts; of overlapping notices, the one
+    with the most words in common does. Null texts have no notices.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,17 @@ def test_patience_alignment_and_notices(spark):
     assert notices == {0: [("MIT", "Released, under the MIT license")], 1: [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")], 2: [], 3: []}
 
 
+def licenses_in(spark, texts):
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[n.license for n in r.notices] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    cc, nc, mit = "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", licenses.NOTICES["MIT"][1]
+    texts = [f"{nc} Some words between. {cc}", f"{cc} {cc} Licensed under the CC BY 4.0.", f"{mit}. {mit.replace('hereby', '')} and {mit}"]
+    assert licenses_in(spark, texts) == [["CC-BY-NC-4.0", "CC-BY-4.0"], ["CC-BY-4.0"] * 3, ["MIT"] * 3]
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(k, 10 + k, [1.0, 0.0] if k % 3 else [0.3, 0.7]) for k in range(300)]
     members = spark.createDataFrame(rows, "id long, n_words long, posterior array<double>")
