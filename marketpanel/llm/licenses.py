@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +16,93 @@ from pyspark.sql import functions as F
 from marketpanel.llm.bags import bag_reader
 from marketpanel.llm.words import Words
 
-# Common wordings of licence notices, by SPDX identifier.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to [endorse or promote products] "
+    "derived from this software without specific prior written permission."
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal {} the Software without restriction"
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _named(*names: str) -> tuple[str, ...]:
+    """Short notices that give a licence by name."""
+    return tuple(f"{verb} under the {name}" for name in names for verb in ("Licensed", "Released"))
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    named = f"the [GNU {name} Public License]"
+    return (
+        f"This work is licensed under {named}, [version {version}].",
+        *_named(f"[GNU {name} Public License], [version {version}]", f"[GNU {name} Public License] [v{version}]"),
+        f"it under the terms of {named} as published by the Free Software Foundation, either [version {version}] of the License",
+        f"it under the terms of {named}, [version {version}], as published by the Free Software Foundation",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    spellings = {
+        "NC": ("NonCommercial", "Non-Commercial"),
+        "SA": ("ShareAlike", "Share-Alike"),
+        "ND": ("NoDerivatives", "NoDerivs", "No-Derivatives"),
+    }
+    places = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    notices = {}
+    for terms in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
+        short = "-".join(("BY", *terms))
+        names = ["-".join(("Attribution", *words)) for words in product(*(spellings[term] for term in terms))]
+        for version, place in places.items():
+            long = [f"licensed under a Creative Commons [{name} {version}] {place} License." for name in names]
+            notices[f"CC-{short}-{version}"] = (f"Licensed under [CC {short} {version}].", *(f"This work is {x}" for x in long), *long)
+    return notices
+
+
+# Common wordings of licence notices, by SPDX identifier. Words in square brackets tell a
+# licence from its neighbours. "BSD" is a notice whose conditions do not say which BSD licence it is.
 NOTICES = {
+    "0BSD": (f"{_ISC}. [THE SOFTWARE IS PROVIDED]",),
+    "AGPL-3.0": _gnu("Affero General", "3"),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+        *_named("[Apache License], [Version 2.0]", "[Apache License 2.0]"),
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
+        "http://www.[apache.org/licenses/LICENSE-2.0]",
     ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+    "BSD": (_BSD, *_named("[BSD License]")),
+    "BSD-2-Clause": (f"{_BSD_CONDITIONS[:-13]}[distribution. THIS SOFTWARE IS PROVIDED]", *_named("[BSD 2-Clause] License")),
+    "BSD-3-Clause": (f"{_BSD_CONDITIONS} 3. {_NO_ENDORSEMENT}", *_named("[BSD 3-Clause] License")),
+    "BSD-4-Clause": (
+        f"{_BSD_CONDITIONS} 3. All [advertising materials] mentioning features or use of this software must display the following "
+        f"acknowledgement: This product includes software developed by the copyright holder. 4. {_NO_ENDORSEMENT}",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
-        "of the License",
+    **_creative_commons(),
+    "GPL-1.0": _gnu("General", "1"),
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "ISC": (f"{_ISC}, [provided that] the above copyright notice and this permission notice appear in all copies", *_named("[ISC License]")),
+    "LGPL-2.0": (*_gnu("Library General", "2"), *_gnu("Lesser General", "2")),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "MIT": (*_named("[MIT License]"), _MIT.format("[in]")),
+    "MPL-1.1": (
+        "The contents of this file are subject to the [Mozilla Public License] [Version 1.1]",
+        *_named("[Mozilla Public License], [version 1.1]"),
     ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the [Mozilla Public License], [v. 2.0].",
+        *_named("[Mozilla Public License], [version 2.0]", "[Mozilla Public License 2.0]"),
     ),
+    "NCSA": (_MIT.format("[with]"),),
 }
 
 

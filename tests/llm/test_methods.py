@@ -130,11 +130,43 @@ def licenses_in(spark, texts):
 
 
 def test_every_notice_of_a_text_is_found(spark):
-    cc, nc, mit = "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", licenses.NOTICES["MIT"][1]
+    cc, nc, mit = "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", licenses.NOTICES["MIT"][-1]
     texts = [f"{nc} Some words between. {cc}", f"{cc} {cc} Licensed under the CC BY 4.0.", f"{mit}. {mit.replace('hereby', '')} and {mit}"]
     assert licenses_in(spark, texts) == [["CC-BY-NC-4.0", "CC-BY-4.0"], ["CC-BY-4.0"] * 3, ["MIT"] * 3]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu = "modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+        " * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the"
+        " documentation and/or other materials provided with the distribution."
+    )
+    third = " * Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    disclaimer = ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    texts = {
+        gnu.format("General", "2"): ["GPL-2.0"],
+        gnu.format("General", "3"): ["GPL-3.0"],
+        gnu.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser General", "3"): ["LGPL-3.0"],
+        gnu.format("Affero General", "3"): ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": ["CC-BY-NC-ND-3.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        bsd + disclaimer: ["BSD-2-Clause"],
+        bsd + third + disclaimer: ["BSD-3-Clause"],
+        bsd.partition(":")[0]: ["BSD"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+    }
+    assert dict(zip(texts, licenses_in(spark, list(texts)), strict=True)) == texts
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(k, 10 + k, [1.0, 0.0] if k % 3 else [0.3, 0.7]) for k in range(300)]
     members = spark.createDataFrame(rows, "id long, n_words long, posterior array<double>")
