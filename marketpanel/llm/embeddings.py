@@ -14,9 +14,10 @@ from marketpanel.llm.components import connected_components
 from marketpanel.llm.stages import stored
 
 # How far the halves of a split overlap, in standard deviations of a random unit vector's projection.
-SPILL = 0.2
+# A split then parts about one in 500 pairs just above the usual limit, and each tree splits anew.
+SPILL = 0.4
 LEAF_ROWS = 512
-MATRIX_ROWS = 2048
+TILE_ROWS = 1024
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -30,14 +31,14 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Split rows at the median of random projections until few are left.
 
-    Rows within ``SPILL`` of a median go to both sides. Rows too close together to
-    be split that way stay one leaf.
+    Rows within ``SPILL`` of a median go to both sides. Rows so close together that
+    the two sides would take more comparisons than the whole stay one leaf.
     """
     if len(rows) > LEAF_ROWS:
         at = vectors[rows] @ rng.standard_normal(vectors.shape[1])
         middle = np.median(at)
         sides = rows[at <= middle + SPILL], rows[at >= middle - SPILL]
-        if max(map(len, sides)) <= 0.9 * len(rows):
+        if sum(len(side) ** 2 for side in sides) < len(rows) ** 2:
             for side in sides:
                 yield from leaves(vectors, side, rng)
             return
@@ -45,25 +46,27 @@ def leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> I
 
 
 def reached(vectors: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows that links reach, each with the first row of its component."""
-    if len(rows) <= MATRIX_ROWS:
-        linked = vectors[rows] @ vectors[rows].T >= least
-        np.fill_diagonal(linked, False)
-        members, roots = spanning_pairs(linked)
-        yield rows[np.array(members, int)], rows[np.array(roots, int)]
-        return
-    # Rows too close together to be split: few components, so few rounds over those left.
-    while len(rows) > 1:
-        root, rows = int(rows[0]), rows[1:]
-        front = np.array([root])
-        while len(front) and len(rows):
-            hit = (vectors[front[:256]] @ vectors[rows].T >= least).any(axis=0)
-            if hit.any():
-                yield rows[hit], np.full(np.count_nonzero(hit), root)
-            front, rows = np.concatenate([front[256:], rows[hit]]), rows[~hit]
-
-
-def _leaf_links(least: float):
+    """Links that join all rows with a cosine of at least ``least``, from comparing every pair in square tiles."""
+    tiles = [rows[lo : lo + TILE_ROWS] for lo in range(0, len(rows), TILE_ROWS)]
+    for k, one in enumerate(tiles):
+        for other in tiles[k:]:
+            linked = vectors[one] @ vectors[other].T >= least
+            both = one
+            if other is one:
+                np.fill_diagonal(linked, False)
+            elif linked.any():
+                left, right = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+                both, across_tiles = np.concatenate([one[left], other[right]]), linked[np.ix_(left, right)]
+                linked = np.zeros((len(both), len(both)), bool)
+                linked[: len(left), len(left) :] = across_tiles
+                linked[len(left) :, : len(left)] = across_tiles.T
+            else:
+                continue
+            members, roots = spanning_pairs(linked)
+            yield both[np.array(members, int)], both[np.array(roots, int)]
+
+
+def _leaf_links(least: float, split: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["node", "low", "high"]):
             ids, a, b = table["id"].to_numpy(), [], []
@@ -72,7 +75,7 @@ def _leaf_links(least: float):
                     continue
                 vectors = unit_rows(table["vector"].slice(lo, hi - lo))
                 rng = np.random.default_rng(abs(table["node"][lo].as_py()))
-                for leaf in leaves(vectors, np.arange(hi - lo), rng):
+                for leaf in leaves(vectors, np.arange(hi - lo), rng) if split else [np.arange(hi - lo)]:
                     for found, root in reached(vectors, leaf, least):
                         a.append(ids[lo + found])
                         b.append(ids[lo + root])
@@ -114,9 +117,10 @@ def similar_vectors(
     or zero, or hold a null or non-finite component, link with nothing. Ids are
     unique integers.
 
-    Equal vectors count as one node. Each tree splits a label's nodes at medians of random
+    Equal vectors count as one node. All nodes of a label with at most ``group_rows`` are compared
+    with each other. Each tree splits the nodes of a larger one at medians of random
     projections, across the cluster while a part has more than ``group_rows`` nodes and within a
-    task from there on. Nodes are compared within leaves; the links found join
+    task from there on, and nodes are compared within leaves. The links found join
     components, in which every node's links are then counted exactly.
     """
     vector = F.col(vector_col).cast("array<double>")
@@ -125,11 +129,16 @@ def similar_vectors(
     usable = all_rows.where("usable and label is not null").drop("usable")
     nodes = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
 
-    # Each tree begins with one part per label and vector length.
-    part = F.xxhash64("label", F.size("vector"), "tree")
-    parts = nodes.select("id", "label", "vector", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree")).select("id", "vector", part.alias("node"))
+    # Each tree begins with one part per label and vector length that is too large to be compared as a whole.
+    groups = nodes.select("id", "vector", F.xxhash64("label", F.size("vector")).alias("node"))
+    sizes = groups.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = stored(sizes, "label_sizes")
+    whole = groups.join(sizes.where(F.col("size") <= group_rows), "node")
+    links = in_block_pairs(whole, "node", "size", "id", group_rows).mapInArrow(_leaf_links(least, split=False), "a long, b long")
+    divided = sizes.where(F.col("size") > group_rows).select("node", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
+    parts = groups.join(divided, "node").select("id", "vector", F.xxhash64("node", "tree").alias("node"))
     finished = None
-    while True:
+    while not divided.isEmpty():
         sizes = parts.groupBy("node").agg(F.count("*").alias("size"))
         large = stored(sizes.where(F.col("size") > group_rows), "large_parts")
         small = parts.join(large, "node", "left_anti")
@@ -148,8 +157,10 @@ def similar_vectors(
         finished = stored(done if finished is None else finished.union(done), "finished_parts")
         halves = split.where(~close).select("id", "vector", "node", F.explode(sides).alias("side"))
         parts = stored(halves.select("id", "vector", F.xxhash64("node", "side").alias("node")), "parts")
-    sizes = finished.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    links = in_block_pairs(finished.join(sizes, "node"), "node", "size", "id", group_rows).mapInArrow(_leaf_links(least), "a long, b long")
+    if finished is not None:
+        sizes = finished.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        dealt = in_block_pairs(finished.join(sizes, "node"), "node", "size", "id", group_rows)
+        links = links.union(dealt.mapInArrow(_leaf_links(least, split=True), "a long, b long"))
     found = stored(connected_components(links), "similar")
 
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))

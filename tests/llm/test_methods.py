@@ -71,6 +71,25 @@ def test_large_parts_are_split_across_tasks(spark):
     assert sum(r.n_links for r in found) == 2 * len(links)
 
 
+def test_each_tree_keeps_similar_vectors_together():
+    rng = np.random.default_rng(3)
+    n, least = 10_000, 0.931
+    own, apart = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, n, 63)))
+    apart -= (apart * own).sum(axis=1, keepdims=True) * own
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    # Vectors spread evenly, and with a mean cosine of 0.8.
+    for common in (0.0, 0.8):
+        cosine = (least - common) / (1 - common)
+        near = cosine * own + np.sqrt(1 - cosine**2) * apart
+        vectors = np.concatenate([np.hstack([np.full((n, 1), np.sqrt(common)), np.sqrt(1 - common) * x]) for x in (own, near)])
+        together = np.zeros(n, bool)
+        for leaf in embeddings.leaves(vectors, np.arange(2 * n), rng):
+            inside = np.zeros(2 * n, bool)
+            inside[leaf] = True
+            together |= inside[:n] & inside[n:]
+        assert together.mean() > 0.98
+
+
 def test_repeated_passages_go_and_short_ones_stay(spark):
     passage = [" ".join(f"p{k}x{j}" for j in range(13)) for k in range(4)]
     short = "a short line that many documents share"
