@@ -193,7 +193,7 @@ def test_rates_reach_the_targets(spark):
         rated = mixing.document_rates(members, [0.5, 0.5], least).collect()
         words = [sum(r.rate * r.n_words * r.posterior[k] for r in rated) for k in range(2)]
         assert min(r.rate for r in rated) >= least
-        assert abs(words[0] / sum(words) - 0.5) < (0.001 if least == 0 else 0.2)
+        assert abs(words[0] / sum(words) - 0.5) < 0.001
 
 
 def test_words_of_odd_text():
