@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm.embeddings import similar_vectors
+from marketpanel.llm.languages import document_languages, train_languages
 from marketpanel.llm.licenses import license_notices
 from marketpanel.llm.lines import without_repeated_runs
 from marketpanel.llm.mixing import mixture
 from marketpanel.llm.near_duplicates import near_duplicate_groups
 from marketpanel.llm.pieces import encoded_texts
 from marketpanel.llm.quality import quality_verdicts
+from marketpanel.llm.resampling import target_sample
 from marketpanel.llm.toxicity import toxicity_scores, train_toxicity
 from marketpanel.llm.warc import read_archives, write_archives
+from marketpanel.llm.whitening import whitened_vectors
 from marketpanel.session import run_dir, table_path
 
 # Shares of the corpus's words by language.
@@ -95,3 +98,22 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return license_notices(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its first 32 whitened principal components."""
+    return whitened_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of every document, by a model that has not seen the held-out fifth."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    names, model = train_languages(documents.where(~held_out).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"), "text"))
+    found = document_languages(documents, names, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return target_sample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
