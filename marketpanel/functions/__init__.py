@@ -1,8 +1,8 @@
-"""Column expressions used by the operators, all made of Spark built-ins."""
+"""Column expressions used by the operators, nearly all made of Spark built-ins."""
 
 from marketpanel.functions.dates import strict_date, strict_timestamp, utc_text
 from marketpanel.functions.numbers import lenient_number, strict_number, NUMBER_PATTERN
-from marketpanel.functions.text import unicode_trim
+from marketpanel.functions.text import fold, unicode_fold, unicode_trim
 
 __all__ = [
     "strict_date",
@@ -11,5 +11,7 @@ __all__ = [
     "lenient_number",
     "strict_number",
     "NUMBER_PATTERN",
+    "fold",
+    "unicode_fold",
     "unicode_trim",
 ]

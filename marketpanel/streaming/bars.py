@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketpanel.operators import bars
 from marketpanel.schemas import PRICE_BARS
 from marketpanel.session import path_exists
+from marketpanel.streaming.staging import replace_partitions
 
 REFINED_ORDER = (
     "ticker", "date", "close", "high", "low", "open", "volume",
@@ -42,10 +43,7 @@ class BarRefresher:
     of the stored one and the batch's rows: earlier downloads need not be
     kept. The 3-bar moving average of an affected ticker is recomputed over
     all its bars, since a correction also changes the next two averages.
-    Only the affected tickers' partitions are rewritten (dynamic partition
-    overwrite); the merged result is staged first so the table's folder is
-    never overwritten by a plan that reads it. Replaying a batch gives the
-    same bars.
+    Only the affected tickers' partitions are rewritten (see ``replace_partitions``).
     """
 
     def __init__(self, path: str, staging_root: str):
@@ -53,32 +51,24 @@ class BarRefresher:
         self.staging_root = staging_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.sparkSession, lambda: self.merged(batch), self.path, "ticker", f"{self.staging_root}/merged", batch_id)
+
+    def merged(self, batch: DataFrame) -> DataFrame | None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
         at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         cols = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
         incoming = batch.select(*cols)
         # The tickers of one batch: a list bounded by the instruments, so the
         # stored bars are read from those ticker partitions only.
         touched = [r[0] for r in incoming.select("ticker").distinct().collect()]
+        if not touched:
+            return None
         candidates = incoming
         if path_exists(spark, self.path):
             stored = spark.read.schema(REFINED_SCHEMA).parquet(self.path).filter(F.col("ticker").isin(touched))
             candidates = stored.select(*cols).unionByName(incoming)
-        current = bars.pick_current(candidates)
-        refreshed = bars.moving_average_bars(current).withColumn(
-            "data_processamento", F.lit(at).cast("timestamp")
-        )
-        staging = f"{self.staging_root}/merged"
-        refreshed.select(*REFINED_ORDER, "fetched_at").write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ticker")
-            .parquet(self.path)
-        )
+        refreshed = bars.moving_average_bars(bars.pick_current(candidates))
+        return refreshed.withColumn("data_processamento", F.lit(at).cast("timestamp")).select(*REFINED_ORDER, "fetched_at")
 
 
 def refresh_bars(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:

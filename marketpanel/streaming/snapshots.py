@@ -12,6 +12,7 @@ from marketpanel.operators import conform, summarize, timeseries
 from marketpanel.schemas import DETAIL_RENAMES, RAW_SNAPSHOT
 from marketpanel.session import path_exists
 from marketpanel.sources import catalog
+from marketpanel.streaming.staging import replace_partitions
 
 
 def snapshot_stream(spark: SparkSession, path: str, schema=RAW_SNAPSHOT,
@@ -135,7 +136,7 @@ class ArrivalRefresher:
             else:
                 catalog.publish_table(rows, self.database, table, f"{self.base_path}/{table}",
                                       self.partition_by, replace="table", arranged=rows is detail)
-        published = spark.table(summary_t)
+        published = catalog.read_published(spark, summary_t)
         indicators = timeseries.indicators_from_base(summarize.base_from_summary(published))
         catalog.publish_table(indicators, self.database, "ticker_indicators",
                               f"{self.base_path}/ticker_indicators", self.partition_by,
@@ -170,52 +171,36 @@ def refresh_on_arrival(spark: SparkSession, landing: str, database: str, base_pa
 # --- the daily summary as a stateful stream -------------------------------------
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys, day_col: str, staging: str) -> None:
-    """Merge rows into a Parquet folder partitioned by ``day_col``: rows with
-    the same ``keys`` are replaced, others added.
+class SummaryUpserter:
+    """``foreachBatch`` function merging the groups a stateful aggregation updated into the summary folder.
 
-    Only the days the updates touch are read and rewritten (dynamic partition
-    overwrite). The merged days are first written to ``staging``, so the
-    folder is never overwritten by a plan that reads it. Replaying the same
-    updates gives the same folder.
+    Rows with the same keys are replaced, others added. Only the days that the
+    batch touches are read and written.
     """
-    spark = updates.sparkSession
-    keys = list(keys)
-    merged = updates
-    if path_exists(spark, path):
-        # The days of one batch: a short list, so the read of the existing
-        # folder is pruned to those day partitions at planning time.
-        touched = [r[0] for r in updates.select(day_col).distinct().collect()]
-        old = spark.read.schema(updates.schema).parquet(path).filter(F.col(day_col).isin(touched))
-        old = old.select(*updates.columns)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
-
-
-class SummaryUpserter:
-    """``foreachBatch`` function merging the groups a stateful aggregation
-    updated into the summary folder (see ``upsert_by_key``)."""
 
     def __init__(self, path: str, staging_root: str):
         self.path = path
         self.staging_root = staging_root
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        replace_partitions(updates.sparkSession, lambda: self.merged(updates), self.path, "dt", f"{self.staging_root}/merged", batch_id)
+
+    def merged(self, updates: DataFrame) -> DataFrame | None:
+        spark = updates.sparkSession
         # The batch's updated groups are written once, so the stateful
         # aggregation behind them runs once, then read back for the merge.
-        staging = self.staging_root
-        updates.write.mode("overwrite").parquet(f"{staging}/updates")
-        written = updates.sparkSession.read.parquet(f"{staging}/updates")
-        if written.isEmpty():
-            return
-        upsert_by_key(written, self.path, summarize.SUMMARY_KEYS, "dt", f"{staging}/merged")
+        updates.write.mode("overwrite").parquet(f"{self.staging_root}/updates")
+        new = spark.read.parquet(f"{self.staging_root}/updates")
+        # The days of one batch: a short list, so the read of the existing
+        # folder is pruned to those day partitions at planning time.
+        touched = [r[0] for r in new.select("dt").distinct().collect()]
+        if not touched:
+            return None
+        if not path_exists(spark, self.path):
+            return new
+        old = spark.read.schema(new.schema).parquet(self.path).filter(F.col("dt").isin(touched)).select(*new.columns)
+        keys = list(summarize.SUMMARY_KEYS)
+        return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
 
 
 def streaming_daily_summary(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:

@@ -39,6 +39,13 @@ def test_panel_takes_one_spelling_and_the_last_row(spark):
     assert sorted(map(tuple, got.collect())) == [("ABCD11", "Logística", None, 3), ("EFGH11", "Lajes", 3.0, 2)]
 
 
+def test_sectors_that_merely_look_alike_stay_apart(spark):
+    names = ["Lajes 1º", "Lajes 1o", "LAJES\u00a01º", "La\u00adjes 1o"]
+    rows = [snapshot(f"F{k}", name, 1.0, "10:00:00") for k, name in enumerate(names)]
+    got = {r.papel: r.segmento for r in fund_panel(spark.createDataFrame(rows, RAW_SNAPSHOT)).collect()}
+    assert got["F0"] == got["F2"] and len(set(got.values())) == 3
+
+
 def test_backfill_adds_missing_days_once(spark, scratch):
     # Small made-up listing pages: a header row, then one row of 13 cells per fund.
     def page(page_id, time, *funds):

@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.operators import conform, timeseries
+from marketpanel.operators import conform, extract, timeseries
 from marketpanel.plans import bars, fund_tables, pages
 from tests.compare import assert_same, normalize, spark_rows
 
 
 def test_scrapes_equal_extracted_rows(spark, sf001):
-    for scrape, rows in ((pages.scrape_fund_listing, pages.fund_listing_rows),
-                         (pages.scrape_stock_listing, pages.stock_listing_rows)):
+    for scrape, rows in ((pages.scrape_fund_listing, extract.fund_listing),
+                         (pages.scrape_stock_listing, extract.stock_listing)):
         back = scrape(spark, sf001)
-        direct = rows(spark, sf001)
+        direct = rows(pages.read_pages(spark, sf001))
         assert back.columns == direct.columns
         assert normalize(spark_rows(back)) == normalize(spark_rows(direct))
 
@@ -36,8 +36,6 @@ def test_pages_to_indicators_composes(spark, sf001):
 
 
 def test_ingest_reports_every_skipped_page(spark, sf001, scratch):
-    from marketpanel.operators import extract
-
     base = scratch
     landed = pages.ingest_pages(pages.read_pages(spark, sf001), f"{base}/landing", f"{base}/skipped")
     checked = extract.check_pages(pages.read_pages(spark, sf001))

@@ -144,10 +144,15 @@ def test_empty_ticker_survives_publishing(spark, scratch):
 def test_large_folders_are_split(spark, scratch):
     rows = spark.range(100).select(F.lit("2024-01-02").alias("dt"), "id")
     counts = spark.createDataFrame([("2024-01-02", 100)], "dt string, n long")
-    out = os.path.join(scratch, "split")
-    catalog.split_large_folders(rows, counts, ("dt",), "n", rows_per_file=30).write.partitionBy("dt").parquet(out)
-    assert spark.read.parquet(out).count() == 100
-    assert len([f for f in os.listdir(f"{out}/dt=2024-01-02") if f.endswith(".parquet")]) > 1
+    contents = []
+    # Rows that arrive in another order, from other tasks, end up in the same files.
+    for order, given in enumerate((rows, rows.repartition(7).orderBy(F.desc("id")))):
+        out = os.path.join(scratch, f"split-{order}")
+        catalog.split_large_folders(given, counts, ("dt",), "n", rows_per_file=30).write.partitionBy("dt").parquet(out)
+        files = [os.path.join(f"{out}/dt=2024-01-02", f) for f in os.listdir(f"{out}/dt=2024-01-02") if f.endswith(".parquet")]
+        contents.append(sorted(sorted(r.id for r in spark.read.parquet(f).collect()) for f in files))
+    assert contents[0] == contents[1] and len(contents[0]) > 1
+    assert sorted(sum(contents[0], [])) == list(range(100))
 
 
 def test_refined_bars_can_be_rebuilt_in_one_session(spark, scratch):

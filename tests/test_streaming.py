@@ -151,3 +151,39 @@ def test_unreadable_history_stops_the_refresh(spark, scratch):
     with pytest.raises(Exception):
         refresh(bar(3), 1)
     assert sorted(os.listdir(stored)) == sorted([*before, "part-broken.parquet"])
+
+
+def crash_while_publishing(folder):
+    """What is left when a job dies after Spark deleted an old partition and before it moved the new one in place."""
+    os.rename(folder, os.path.join(os.path.dirname(os.path.dirname(folder)), "lost-" + os.path.basename(folder)))
+
+
+def test_replay_after_a_crash_keeps_the_bars(spark, scratch):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 9, tzinfo=dt.timezone.utc)
+    out = os.path.join(scratch, "refined")
+    refresh = bar_streams.BarRefresher(out, os.path.join(scratch, "staging"))
+    batches = [spark.createDataFrame([("T1", dt.date(2024, 1, day), 1.0, 2.0, 0.5, float(day), 5, at) for day in days], PRICE_BARS)
+               for days in ((1, 2, 3), (4,))]
+    for k, batch in enumerate(batches):
+        refresh(batch, k)
+    before = _rows(bar_streams.read_refined_bars(spark, out), bar_streams.REFINED_ORDER)
+    assert len(before) == 4
+    crash_while_publishing(os.path.join(out, "ticker=T1"))
+    refresh(batches[1], 1)
+    assert _rows(bar_streams.read_refined_bars(spark, out), bar_streams.REFINED_ORDER) == before
+
+
+def test_replay_after_a_crash_keeps_the_summary(spark, scratch):
+    out = os.path.join(scratch, "summary")
+    upsert = snap_streams.SummaryUpserter(out, os.path.join(scratch, "staging"))
+    summary = summarize.daily_summary(conform.kept_snapshots(golden_raw(spark)))
+    batches = [summary.filter("papel <> 'AAAA11'"), summary.filter("papel = 'AAAA11'"), summary.limit(0)]
+    for k, batch in enumerate(batches):
+        upsert(batch, k)
+    before = _rows(spark.read.parquet(out), summary.columns)
+    assert len(before) == summary.count()
+    crash_while_publishing(os.path.join(out, "dt=2024-01-02"))
+    upsert(batches[1], 1)
+    assert _rows(spark.read.parquet(out), summary.columns) == before
