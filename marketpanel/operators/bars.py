@@ -132,3 +132,61 @@ def monthly_bars(current: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     )
+
+
+# A split gives this many shares for one; a grouping makes one of so many.
+SPLIT_RATIOS = (2, 3, 4, 5, 10, 20, 50, 100)
+
+
+def adjusted_bars(current: DataFrame, ratios=SPLIT_RATIOS, tolerance: float = 0.1) -> DataFrame:
+    """Current daily bars in terms of today's shares, with the ``split`` that starts at each bar and its ``factor``.
+
+    A bar's start (its open, or else its close) is compared with the end (close, or else open) of the latest earlier bar that has
+    one; prices must be above 0. If the price fell to about one n-th, the bar starts an n-for-1 split and ``split``
+    is n; if it rose n-fold, n shares became one and ``split`` is 1/n; otherwise it is 1. Prices are
+    multiplied by ``factor``, 1 over the product of all later splits, and volumes are divided by it.
+    """
+    by_day = Window.partitionBy("ticker").orderBy("date")
+    price = {c: F.when(F.col(c) > 0, F.col(c)) for c in ("open", "close")}
+    start, end = F.coalesce(price["open"], price["close"]), F.coalesce(price["close"], price["open"])
+    previous = F.last(end, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    rows = current.select("ticker", "date", "open", "high", "low", "close", "volume", start.alias("start"), previous.alias("previous"))
+    split = F.lit(1.0)
+    for n in ratios:
+        low, high = n * (1 - tolerance), n * (1 + tolerance)
+        split = (
+            F.when((F.col("previous") / F.col("start")).between(low, high), float(n))
+            .when((F.col("start") / F.col("previous")).between(low, high), 1.0 / n)
+            .otherwise(split)
+        )
+    later = F.product("split").over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("split", split).withColumn("factor", 1 / F.coalesce(later, F.lit(1.0)))
+    prices = [(F.col(c) * F.col("factor")).alias(c) for c in ("open", "high", "low", "close")]
+    return rows.select("ticker", "date", *prices, (F.col("volume") / F.col("factor")).alias("volume"), "split", "factor")
+
+
+def figures_at_bars(current: DataFrame, listings: DataFrame, figures) -> DataFrame:
+    """Each bar with the listing figures known when its day began (00:00 UTC).
+
+    ``listings`` has ``papel``, ``page_id``, ``row_pos``, ``fetched_at`` and the columns ``figures``. A bar gets the row of its ticker that was
+    fetched last before its day, with ``page_id``, ``listed_at`` and ``age_days``; all are null if there is none.
+
+    Bars and listings are sorted together once per ticker, and each bar takes the last listing above it.
+    """
+    day_begins = F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400)
+    bars = current.select("ticker", "date", "close", day_begins.alias("at"), F.lit(0).alias("kind"))
+    known = F.struct("fetched_at", "page_id", "row_pos", *figures)
+    rows = listings.select(F.col("papel").alias("ticker"), F.col("fetched_at").alias("at"), F.lit(1).alias("kind"), known.alias("known"))
+    both = bars.unionByName(rows, allowMissingColumns=True)
+    order = Window.partitionBy("ticker").orderBy("at", "kind", "known.page_id", "known.row_pos")
+    found = both.withColumn("known", F.last("known", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    listed_day = F.floor(F.unix_micros("known.fetched_at") / 86_400_000_000)
+    return found.where("kind = 0").select(
+        "ticker",
+        "date",
+        "close",
+        "known.page_id",
+        F.col("known.fetched_at").alias("listed_at"),
+        (F.unix_date("date") - listed_day).cast("int").alias("age_days"),
+        *(f"known.{c}" for c in figures),
+    )

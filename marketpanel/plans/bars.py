@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.operators import bars
+from marketpanel.operators import bars, clean, extract
+from marketpanel.schemas import STOCK_LISTING_COLUMNS
 from marketpanel.session import run_dir, shared_dir, table_path
 from marketpanel.sources import catalog
 
@@ -126,3 +127,39 @@ GROUP BY ALL
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and month over the current daily bars."""
     return bars.monthly_bars(bars.pick_current(read_price_bars(spark, data_dir)))
+
+
+_SPLIT = " ".join(
+    f"WHEN previous / start BETWEEN {n} * 0.9 AND {n} * 1.1 THEN {n} WHEN start / previous BETWEEN {n} * 0.9 AND {n} * 1.1 THEN 1.0 / {n}"
+    for n in (2, 3, 4, 5, 10, 20, 50, 100)
+)
+ADJUSTED_PRICE_BARS_SQL = f"""
+WITH priced AS (
+  SELECT *, coalesce(CASE WHEN open > 0 THEN open END, CASE WHEN close > 0 THEN close END) AS start,
+         coalesce(CASE WHEN close > 0 THEN close END, CASE WHEN open > 0 THEN open END) AS finish
+  FROM ({CURRENT_PRICE_BARS_SQL}) c),
+compared AS (
+  SELECT *, last_value(finish IGNORE NULLS) OVER (
+    PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM priced),
+split AS (SELECT *, CAST(CASE {_SPLIT} ELSE 1 END AS DOUBLE) AS split FROM compared),
+factors AS (
+  SELECT *, 1 / coalesce(product(split) OVER (
+    PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS factor
+  FROM split)
+SELECT ticker, date, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
+       volume / factor AS volume, split, factor
+FROM factors
+"""
+
+
+def adjusted_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current daily bars adjusted for the share splits and groupings after them."""
+    return bars.adjusted_bars(bars.pick_current(read_price_bars(spark, data_dir)))
+
+
+def stock_valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current daily bar with the stock figures of the latest listing page stored before its day."""
+    pages = spark.read.parquet(table_path(data_dir, "listing_pages"))
+    listings = clean.clean_stocks(extract.stock_listing(pages, keep=("page_id", "fetched_at")), fail=False)
+    return bars.figures_at_bars(bars.pick_current(read_price_bars(spark, data_dir)), listings, STOCK_LISTING_COLUMNS[1:])

@@ -48,6 +48,29 @@ def fund_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.fitting_rows(read_pages(spark, data_dir))
 
 
+# What each fund listing column is called in the header of a page.
+FUND_HEADERS = {
+    "papel": "Papel",
+    "segmento": "Segmento",
+    "cotacao": "Cotação",
+    "ffo_yield": "FFO Yield",
+    "dividend_yield": "Dividend Yield",
+    "pvp": "P/VP",
+    "valor_de_mercado": "Valor de Mercado",
+    "liquidez": "Liquidez",
+    "qtd_de_imoveis": "Qtd de imóveis",
+    "preco_m2": "Preço do m2",
+    "aluguel_m2": "Aluguel por m2",
+    "cap_rate": "Cap Rate",
+    "vacancia_media": "Vacância Média",
+}
+
+
+def fund_rows_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named text rows of the fund listing, whatever the order of a page's columns."""
+    return extract.rows_by_header(read_pages(spark, data_dir), FUND_TABLE_ID, FUND_HEADERS, ADDRESS_CLASS)
+
+
 def stock_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named text rows of the 21 stock listing columns."""
     return extract.stock_listing(read_pages(spark, data_dir))

@@ -11,7 +11,7 @@ from marketpanel.schemas import PRICE_BARS, RAW_SNAPSHOT, SNAPSHOT_COLUMNS
 from marketpanel.operators import bars
 from marketpanel.sources import catalog
 from marketpanel.streaming import bars as bar_streams
-from marketpanel.streaming import notifications
+from marketpanel.streaming import notifications, silence
 from marketpanel.streaming import snapshots as snap_streams
 from tests.test_indicators import golden_raw
 
@@ -187,3 +187,28 @@ def test_replay_after_a_crash_keeps_the_summary(spark, scratch):
     crash_while_publishing(os.path.join(out, "dt=2024-01-02"))
     upsert(batches[1], 1)
     assert _rows(spark.read.parquet(out), summary.columns) == before
+
+
+def test_one_alert_per_silence(spark, scratch):
+    import datetime as dt
+
+    # Made-up arrivals; the stream stops after each file and goes on from its checkpoint.
+    files = [
+        [("A", "2024-01-01 00:00:00"), ("B", "2024-01-01 00:00:00"), ("C", "2024-01-01 00:00:00"), (" ", "2024-01-01 00:00:00")],
+        [("b", "2024-01-01 00:00:00"), ("B", "2024-01-08 00:00:00"), ("C", "2024-01-08 00:00:00"), ("C", "not a time")],
+        [(" C ", "2024-01-08 00:00:01")],
+        [("A", "2024-01-20 00:00:00"), ("A", "2024-01-30 00:00:00"), (None, "2024-03-01 00:00:00")],
+    ]
+    expected = [[], [], ["A 2024-01-01 00:00:00"],
+                ["A 2024-01-01 00:00:00", "A 2024-01-20 00:00:00", "B 2024-01-08 00:00:00", "C 2024-01-08 00:00:01"]]
+    landing, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    for k, rows in enumerate(files):
+        named = [{"papel": papel, "timestamp_ingestao": at} for papel, at in rows]
+        full = [tuple(r.get(f.name) for f in RAW_SNAPSHOT.fields) for r in named]
+        spark.createDataFrame(full, RAW_SNAPSHOT).coalesce(1).write.parquet(os.path.join(landing, f"f{k}"))
+        for _ in range(2 if k == 2 else 1):
+            stream = snap_streams.snapshot_stream(spark, landing, RAW_SNAPSHOT, recursive=True)
+            silence.raise_alerts(stream, out, ck).awaitTermination()
+        found = spark.read.schema(silence.ALERT_SCHEMA).parquet(out).collect()
+        assert sorted(f"{r.papel} {r.last_seen}" for r in found) == expected[k]
+        assert all(r.alert_at - r.last_seen == dt.timedelta(hours=168) for r in found)
