@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,11 +14,16 @@ from marketpanel.llm.blocks import across, in_block_pairs, spanning_pairs, whole
 from marketpanel.llm.components import connected_components
 from marketpanel.llm.stages import stored
 
-# How far the halves of a split overlap, in standard deviations of a random unit vector's projection.
-# A split then parts about one in 500 pairs just above the usual limit, and each tree splits anew.
-SPILL = 0.4
-LEAF_ROWS = 512
+# How far the halves of a split overlap on either side of the median, in standard deviations of the
+# projections. These follow from the quartiles, so each half has at most three quarters of the rows.
+OVERLAP = 0.2
+QUARTILES_APART = 1.349
+LEAF_ROWS = 64
 TILE_ROWS = 1024
+# The chance at which a pair just above the limit is to meet in a leaf of some tree.
+RECALL = 0.99
+# The smallest correlation to expect between such a pair, apart from what a label's vectors have in common.
+LEAST_RELATED = 0.65
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -28,17 +34,36 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def trees_needed(n_rows: int, spread: float, least: float) -> int:
+    """How many trees find a pair with a cosine of ``least`` among ``n_rows`` vectors with the chance ``RECALL``.
+
+    ``spread`` is the variance of a projection: 1 if the vectors point anywhere, less if they share a direction. What a
+    pair has in common beyond that direction decides how often a split parts it, and the number of splits how
+    often it may. If nearly all vectors of a label are as close as the pair, they are joined by way of others too,
+    so ``LEAST_RELATED`` is the worst case.
+    """
+    related = max(LEAST_RELATED, 1 - (1 - least) / max(spread, 1e-9))
+    # Projections of a pair are normal with this correlation. A split parts it if one is below the overlap and one above.
+    at = -OVERLAP - np.linspace(0, 8, 1001)
+    beyond = np.array([math.erfc((OVERLAP - related * x) / math.sqrt(2 - 2 * related**2)) for x in at]) / 2
+    parted = 2 * np.trapezoid(np.exp(-at * at / 2) * beyond, -at) / math.sqrt(2 * math.pi)
+    side = math.erfc(-OVERLAP / math.sqrt(2)) / 2
+    levels = math.ceil(max(0.0, math.log(max(n_rows, 1) / LEAF_ROWS)) / -math.log(side))
+    stays = (1 - parted) ** levels
+    return 1 if stays >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - stays))
+
+
 def leaves(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Split rows at the median of random projections until few are left.
 
-    Rows within ``SPILL`` of a median go to both sides. Rows so close together that
-    the two sides would take more comparisons than the whole stay one leaf.
+    Rows near a median go to both sides. Rows that no projection tells apart stay one leaf.
     """
     if len(rows) > LEAF_ROWS:
         at = vectors[rows] @ rng.standard_normal(vectors.shape[1])
-        middle = np.median(at)
-        sides = rows[at <= middle + SPILL], rows[at >= middle - SPILL]
-        if sum(len(side) ** 2 for side in sides) < len(rows) ** 2:
+        low, middle, high = np.quantile(at, [0.25, 0.5, 0.75])
+        near = OVERLAP * (high - low) / QUARTILES_APART
+        sides = rows[at <= middle + near], rows[at >= middle - near]
+        if max(map(len, sides)) < len(rows):
             for side in sides:
                 yield from leaves(vectors, side, rng)
             return
@@ -66,21 +91,22 @@ def reached(vectors: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tup
             yield both[np.array(members, int)], both[np.array(roots, int)]
 
 
-def _leaf_links(least: float, split: bool):
+def _leaf_links(least: float, whole_labels: bool):
+    """Links within the leaves of each group: of as many trees as a whole label needs, or of one tree for a part."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["node", "low", "high"]):
-            ids, a, b = table["id"].to_numpy(), [], []
+            ids, found = table["id"].to_numpy(), [np.zeros((0, 2), np.int64)]
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 if hi - lo < 2:
                     continue
                 vectors = unit_rows(table["vector"].slice(lo, hi - lo))
                 rng = np.random.default_rng(abs(table["node"][lo].as_py()))
-                for leaf in leaves(vectors, np.arange(hi - lo), rng) if split else [np.arange(hi - lo)]:
-                    for found, root in reached(vectors, leaf, least):
-                        a.append(ids[lo + found])
-                        b.append(ids[lo + root])
-            none = np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *a])), pa.array(np.concatenate([none, *b]))], names=["a", "b"])
+                trees = trees_needed(hi - lo, 1 - float((vectors.mean(axis=0) ** 2).sum()), least) if whole_labels else 1
+                links = [np.stack(pair, axis=1) for _ in range(trees) for leaf in leaves(vectors, np.arange(hi - lo), rng) for pair in reached(vectors, leaf, least)]
+                if links:
+                    found.append(ids[lo + np.unique(np.concatenate(links), axis=0)])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T.copy()], names=["a", "b"])
 
     return read
 
@@ -105,7 +131,6 @@ def similar_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
-    trees: int = 6,
     group_rows: int = 20_000,
 ) -> DataFrame:
     """One row per vector with its links to similar vectors of the same label.
@@ -117,50 +142,52 @@ def similar_vectors(
     or zero, or hold a null or non-finite component, link with nothing. Ids are
     unique integers.
 
-    Equal vectors count as one node. All nodes of a label with at most ``group_rows`` are compared
-    with each other. Each tree splits the nodes of a larger one at medians of random
-    projections, across the cluster while a part has more than ``group_rows`` nodes and within a
-    task from there on, and nodes are compared within leaves. The links found join
-    components, in which every node's links are then counted exactly.
+    Vectors of one direction count as one node. Each tree splits the nodes of a label at medians of random projections, with some overlap, and
+    only nodes in the same leaf, of at most ``LEAF_ROWS``, are compared. The number of trees grows with the label and with
+    what its vectors have in common (see ``trees_needed``), so recall is alike at every size. A part with more than ``group_rows``
+    nodes is split across the cluster, a smaller one within a task. The links found join components,
+    in which every node's links are then counted exactly.
     """
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     all_rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"), finite.alias("usable"))
-    usable = all_rows.where("usable and label is not null").drop("usable")
-    nodes = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-
-    # Each tree begins with one part per label and vector length that is too large to be compared as a whole.
-    groups = nodes.select("id", "vector", F.xxhash64("label", F.size("vector")).alias("node"))
-    sizes = groups.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    sizes = stored(sizes, "label_sizes")
+    # Vectors of one direction are one node.
+    largest = F.array_max(F.transform("vector", F.abs))
+    direction = F.xxhash64(F.transform("vector", lambda x: F.round(x / largest, 12) + 0.0))
+    usable = all_rows.where("usable and label is not null").select("id", "label", "vector", direction.alias("direction"))
+    nodes = usable.groupBy("label", "direction", F.size("vector").alias("length"))
+    nodes = stored(nodes.agg(F.min("id").alias("id"), F.min_by("vector", "id").alias("vector"), F.count("*").alias("copies")), "vectors")
+
+    groups = nodes.select("id", "vector", F.xxhash64("label", "length").alias("node"))
+    sizes = stored(groups.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "label_sizes")
     whole = groups.join(sizes.where(F.col("size") <= group_rows), "node")
-    links = in_block_pairs(whole, "node", "size", "id", group_rows).mapInArrow(_leaf_links(least, split=False), "a long, b long")
-    divided = sizes.where(F.col("size") > group_rows).select("node", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    parts = groups.join(divided, "node").select("id", "vector", F.xxhash64("node", "tree").alias("node"))
-    finished = None
-    while not divided.isEmpty():
-        sizes = parts.groupBy("node").agg(F.count("*").alias("size"))
-        large = stored(sizes.where(F.col("size") > group_rows), "large_parts")
-        small = parts.join(large, "node", "left_anti")
-        if large.isEmpty():
-            finished = small if finished is None else finished.union(small)
-            break
-        at = parts.join(large, "node").withColumn("at", F.aggregate(F.transform("vector", _direction), F.lit(0.0), lambda s, x: s + x) / _length("vector"))
-        cuts = at.groupBy("node").agg(F.percentile_approx("at", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("cuts"))
-        split = at.join(cuts, "node")
-        # Parts that lie within the overlap as a whole are compared in blocks instead.
-        close = F.col("cuts")[2] - F.col("cuts")[0] < 2 * SPILL
+    links = in_block_pairs(whole, "node", "size", "id", group_rows).mapInArrow(_leaf_links(least, whole_labels=True), "a long, b long")
+
+    # Larger labels begin with one part per tree. Some projections tell how much their vectors spread.
+    large = groups.join(sizes.where(F.col("size") > group_rows), "node")
+    spread = sum(F.var_pop(_projection(F.lit(k))) for k in range(8)) / 8
+
+    @F.arrow_udf("int")
+    def trees(size: pa.Array, spread: pa.Array) -> pa.Array:
+        return pa.array([trees_needed(n, x, least) for n, x in zip(size.to_pylist(), spread.to_pylist(), strict=True)], pa.int32())
+
+    planted = stored(large.groupBy("node", "size").agg(spread.alias("spread")).select("node", trees("size", "spread").alias("trees")), "trees")
+    parts = groups.join(planted.withColumn("tree", F.explode(F.sequence(F.lit(1), "trees"))), "node")
+    parts = parts.select("id", "vector", F.xxhash64("node", "tree").alias("node"))
+    while not planted.isEmpty():
+        sizes = stored(parts.groupBy("node").agg(F.count("*").alias("size")), "part_sizes")
+        small = parts.join(sizes.where((F.col("size") > 1) & (F.col("size") <= group_rows)), "node")
+        links = links.union(in_block_pairs(small, "node", "size", "id", group_rows).mapInArrow(_leaf_links(least, whole_labels=False), "a long, b long"))
+        planted = sizes.where(F.col("size") > group_rows)
+        at = parts.join(planted, "node").withColumn("at", _projection(F.lit(0)))
+        cuts = at.groupBy("node").agg(F.percentile_approx("at", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("quartiles"))
+        near = OVERLAP * (F.col("quartiles")[2] - F.col("quartiles")[0]) / QUARTILES_APART
+        cuts = cuts.select("node", F.col("quartiles")[1].alias("middle"), near.alias("near"))
         sides = F.array_compact(
-            F.array(F.when(F.col("at") <= F.col("cuts")[1] + SPILL, F.lit(0)), F.when(F.col("at") >= F.col("cuts")[1] - SPILL, F.lit(1)))
+            F.array(F.when(F.col("at") <= F.col("middle") + F.col("near"), F.lit(0)), F.when(F.col("at") >= F.col("middle") - F.col("near"), F.lit(1)))
         )
-        done = small.union(split.where(close).select("node", "id", "vector").select(*small.columns))
-        finished = stored(done if finished is None else finished.union(done), "finished_parts")
-        halves = split.where(~close).select("id", "vector", "node", F.explode(sides).alias("side"))
+        halves = at.join(cuts, "node").select("id", "vector", "node", F.explode(sides).alias("side"))
         parts = stored(halves.select("id", "vector", F.xxhash64("node", "side").alias("node")), "parts")
-    if finished is not None:
-        sizes = finished.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        dealt = in_block_pairs(finished.join(sizes, "node"), "node", "size", "id", group_rows)
-        links = links.union(dealt.mapInArrow(_leaf_links(least, split=True), "a long, b long"))
     found = stored(connected_components(links), "similar")
 
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
@@ -168,8 +195,8 @@ def similar_vectors(
     counted = in_block_pairs(together, "component", "size", "id", 128).mapInArrow(_count_links(least), "id long, n_links long")
     links = counted.groupBy("id").agg(F.sum("n_links").alias("others"))
     known = nodes.join(links, "id", "left").join(found, "id", "left")
-    known = known.select("label", "vector", "copies", "others", F.coalesce("component", "id").alias("component"))
-    own = usable.join(known, ["label", "vector"]).select("id", "copies", "others", "component")
+    known = known.select("label", "direction", "length", "copies", "others", F.coalesce("component", "id").alias("component"))
+    own = usable.withColumn("length", F.size("vector")).join(known, ["label", "direction", "length"]).select("id", "copies", "others", "component")
     component = F.coalesce("component", "id")
     return (
         all_rows.select("id")
@@ -183,10 +210,9 @@ def similar_vectors(
     )
 
 
-def _direction(x, place):
-    """A vector's component times that of a random direction, the same for all rows of a part."""
-    return x * F.signum(F.xxhash64("node", place).cast("double"))
-
-
-def _length(vector: str):
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
+def _projection(number):
+    """A vector's length along a random direction, the same for all rows of a part, if the vector had length 1."""
+    scale = math.sqrt(3) / 2**63
+    along = F.transform("vector", lambda x, place: x * F.xxhash64("node", number, place) * scale)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    return F.aggregate(along, F.lit(0.0), lambda s, x: s + x) / length
