@@ -36,9 +36,16 @@ _MIT = (
 _ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
 
+_VERBS = ("Licensed", "Released", "Distributed", "Available")
+
+
 def _named(*names: str) -> tuple[str, ...]:
     """Short notices that give a licence by name."""
-    return tuple(f"{verb} under the {name}" for name in names for verb in ("Licensed", "Released"))
+    return tuple(f"{verb} under the {name}" for name in names for verb in _VERBS)
+
+
+def _short(name: str) -> tuple[str, ...]:
+    return tuple(f"{verb} under [{name}]" for verb in _VERBS)
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
@@ -64,7 +71,7 @@ def _creative_commons() -> dict[str, tuple[str, ...]]:
         names = ["-".join(("Attribution", *words)) for words in product(*(spellings[term] for term in terms))]
         for version, place in places.items():
             long = [f"licensed under a Creative Commons [{name} {version}] {place} License." for name in names]
-            notices[f"CC-{short}-{version}"] = (f"Licensed under [CC {short} {version}].", *(f"This work is {x}" for x in long), *long)
+            notices[f"CC-{short}-{version}"] = (*_short(f"CC {short} {version}"), *(f"This work is {x}" for x in long), *long)
     return notices
 
 
@@ -75,6 +82,7 @@ NOTICES = {
     "AGPL-3.0": _gnu("Affero General", "3"),
     "Apache-2.0": (
         *_named("[Apache License], [Version 2.0]", "[Apache License 2.0]"),
+        *_short("Apache 2.0"),
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.[apache.org/licenses/LICENSE-2.0]",
     ),
@@ -85,7 +93,16 @@ NOTICES = {
         f"{_BSD_CONDITIONS} 3. All [advertising materials] mentioning features or use of this software must display the following "
         f"acknowledgement: This product includes software developed by the copyright holder. 4. {_NO_ENDORSEMENT}",
     ),
+    "BSL-1.0": _named("[Boost Software License], [Version 1.0]", "[Boost Software License 1.0]"),
     **_creative_commons(),
+    "CC0-1.0": (
+        "has waived all copyright and [related or neighboring rights] to this work",
+        *_named("[CC0 1.0]", "[Creative Commons Zero]"),
+        *_short("CC0"),
+    ),
+    "EPL-1.0": _named("terms of the [Eclipse Public License] [v1.0]", "[Eclipse Public License], [Version 1.0]", "[Eclipse Public License 1.0]"),
+    "EPL-2.0": _named("terms of the [Eclipse Public License] [v2.0]", "[Eclipse Public License], [Version 2.0]", "[Eclipse Public License 2.0]")
+    + _named("terms of the [Eclipse Public License 2.0]"),
     "GPL-1.0": _gnu("General", "1"),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
@@ -93,7 +110,7 @@ NOTICES = {
     "LGPL-2.0": (*_gnu("Library General", "2"), *_gnu("Lesser General", "2")),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
-    "MIT": (*_named("[MIT License]"), _MIT.format("[in]")),
+    "MIT": (*_named("[MIT License]"), *_short("MIT"), _MIT.format("[in]")),
     "MPL-1.1": (
         "The contents of this file are subject to the [Mozilla Public License] [Version 1.1]",
         *_named("[Mozilla Public License], [version 1.1]"),
@@ -103,7 +120,12 @@ NOTICES = {
         *_named("[Mozilla Public License], [version 2.0]", "[Mozilla Public License 2.0]"),
     ),
     "NCSA": (_MIT.format("[with]"),),
+    "Unlicense": ("This is free and [unencumbered software] released into the public domain", *_named("[Unlicense]")),
 }
+# A line in source files that names the licence by its identifier.
+NOTICES = {name: (f"SPDX-License-Identifier: [{name}]", *texts) for name, texts in NOTICES.items()}
+# How many words may be inserted in a notice for each of its words that follows them.
+INSERTED_PER_WORD = 25
 
 
 def patience_alignment(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -143,21 +165,25 @@ def patience_alignment(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _closest(text: list[int], template: list[int], room: int, joined: set[int]) -> list[tuple[int, int]]:
-    """The alignment of a template with the beginning of a text, over up to ``room`` more words than it has.
+def _closest(text: list[int], template: list[int], joined: set[int]) -> list[tuple[int, int]]:
+    """The alignment of a template with the beginning of a text, however many words are inserted.
 
-    Shorter beginnings come first, so that a notice does not reach into the next one.
+    Shorter beginnings come first. A longer one must add a template word for every ``INSERTED_PER_WORD`` words, so that a notice does
+    not reach into the next one or gather words that stand far apart.
     Places in ``joined`` must have the word after them directly after them in the text too.
     """
-    best, more = [], 0
+    best, reach, more = [], len(template), 0
     while True:
         pairs = patience_alignment(text[: len(template) + more], template)
         at = {b: a for a, b in pairs}
-        if len(pairs) > len(best) and all(at.get(k, -2) + 1 == at.get(k + 1) for k in joined):
-            best = pairs
-        if len(best) == len(template) or more == room or len(template) + more >= len(text):
+        end = pairs[-1][0] + 1 if pairs else 0
+        gain = len(pairs) - len(best)
+        if gain > 0 and end - reach <= INSERTED_PER_WORD * gain and all(at.get(k, -2) + 1 == at.get(k + 1) for k in joined):
+            best, reach = pairs, max(reach, end)
+        missing = len(template) - len(best)
+        if not missing or len(template) + more >= min(len(text), reach + INSERTED_PER_WORD * missing):
             return best
-        more = min(max(1, 2 * more), room)
+        more = max(1, 2 * more)
 
 
 class NoticeFinder:
@@ -192,7 +218,8 @@ class NoticeFinder:
         # A template cannot be covered further than by the words that the text has at all.
         for text, k in np.argwhere(present @ self.uses >= self.least).tolist():
             first, end = int(words.first[text]), int(words.first[text + 1])
-            found[text] += [(n, first + lo, first + hi, k) for n, lo, hi in self._matches(words.hashes[first:end], k)]
+            for match in self._matches(words.hashes[first:end], k):
+                found[text].append((*([first + x for x in places] for places in match), k))
         return [[self._notice(words, text, *match) for match in self._apart(matches)] for text, matches in enumerate(found)]
 
     def _notice(self, words: Words, text: int, n: int, lo: int, hi: int, k: int) -> dict:
@@ -200,14 +227,17 @@ class NoticeFinder:
         chars = [np.count_nonzero((data[begin:x] & 0xC0) != 0x80) for x in (words.starts[lo], words.ends[hi])]
         return {"license": self.names[k], "coverage": n / len(self.templates[k]), "begin": chars[0], "end": chars[1]}
 
-    def _apart(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-        """Of matches that overlap, the one with the most words in common, in the shortest stretch."""
-        kept: list[tuple[int, int, int, int]] = []
-        for one in sorted(matches, key=lambda m: (-m[0], m[2] - m[1], self.names[m[3]], m[1])):
-            at = bisect_left(kept, one[1], key=lambda m: m[1])
-            if (at == 0 or kept[at - 1][2] < one[1]) and (at == len(kept) or one[2] < kept[at][1]):
-                kept.insert(at, one)
-        return kept
+    def _apart(self, matches: list[tuple[list[int], list[int], int]]) -> list[tuple[int, int, int, int]]:
+        """Matches that share no words with better ones: those with more words in common, in a shorter stretch.
+
+        Where words tell a licence from others, only these count, so one phrase can introduce several licences.
+        """
+        kept, used = [], set()
+        for places, telling, k in sorted(matches, key=lambda m: (-len(m[0]), m[0][-1] - m[0][0], self.names[m[2]], m[0][0])):
+            if used.isdisjoint(telling):
+                used.update(places)
+                kept.append((places[0], places[-1], len(places), k))
+        return [(n, lo, hi, k) for lo, hi, n, k in sorted(kept)]
 
     def _anchors(self, text: np.ndarray, k: int) -> list[tuple[int, int]]:
         """Places in the text and the template at least one of which belongs to each match."""
@@ -223,22 +253,26 @@ class NoticeFinder:
         tries = int(len(template) - self.least[k]) + 1
         return [(x, j) for _, j in rarity[:tries] for x in np.flatnonzero(text == template[j]).tolist()]
 
-    def _matches(self, text: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-        """Words in common, first place and last place of each stretch of the text that covers the template."""
+    def _matches(self, text: np.ndarray, k: int) -> Iterator[tuple[list[int], list[int]]]:
+        """For each stretch of the text that covers the template, the places of the words in common, and of the telling ones.
+
+        The stretch around an anchor may reach up to the anchors beside it, which belong to other notices.
+        """
         template = self.templates[k].tolist()
         needed = {j for run in self.telling[k] for j in run}
         joined = {j for run in self.telling[k] for j in run[:-1]}
-        room, taken = len(template) // 4 + 1, set()
-        for at, j in self._anchors(text, k):
+        anchors, taken = self._anchors(text, k), set()
+        for place, (at, j) in enumerate(anchors):
             if at in taken:
                 continue
-            before = text[max(0, at - j - room) : at][::-1].tolist()
-            after = text[at : at + len(template) - j + room].tolist()
-            left = _closest(before, template[:j][::-1], room, {j - 2 - x for x in joined if x < j})
-            right = _closest(after, template[j:], room, {x - j for x in joined if x >= j})
+            low = anchors[place - 1][0] + 1 if place and anchors[place - 1][1] == j else 0
+            high = anchors[place + 1][0] if place + 1 < len(anchors) and anchors[place + 1][1] == j else len(text)
+            left = _closest(text[low:at][::-1].tolist(), template[:j][::-1], {j - 2 - x for x in joined if x < j})
+            right = _closest(text[at:high].tolist(), template[j:], {x - j for x in joined if x >= j})
             match = sorted([(at - 1 - x, j - 1 - y) for x, y in left] + [(at + x, j + y) for x, y in right])
             if len(match) >= self.least[k] and needed <= {y for _, y in match}:
-                yield len(match), match[0][0], match[-1][0]
+                places = [x for x, _ in match]
+                yield places, [x for x, y in match if y in needed] or places
                 if len(match) == len(template):
                     taken.update(x for x, _ in match)
 
@@ -255,8 +289,8 @@ def license_notices(
     Each notice has its ``license``, the ``coverage`` (the share of the template's words that
     the text has in the same order), and ``begin`` and ``end`` in characters. Words are compared
     without case and punctuation. Every stretch of the text that covers at least
-    ``least_coverage`` of a template counts; of overlapping notices, the one
-    with the most words in common does. Null texts have no notices.
+    ``least_coverage`` of a template counts, with up to ``INSERTED_PER_WORD`` words inserted for each word that follows them;
+    of overlapping notices, the one with the most words in common does. Null texts have no notices.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
