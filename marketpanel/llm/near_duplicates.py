@@ -1,12 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Bands of MinHash samples propose pairs, odd sketches of the same samples discard
-the pairs that are clearly too different, and the full shingle sets decide.
+Bands of MinHash samples propose pairs, odd sketches of many more samples discard
+the pairs that are too different, and the full shingle sets decide.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,10 @@ from marketpanel.llm.words import WordReader, mix, shingle_sets
 
 BANDS = 20
 BAND_ROWS = 4
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_WORDS = 4
-SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
-PROFILE = "id long, n_shingles long, set_1 long, set_2 long, " + "".join(f"{c} long, " for c in SKETCH) + "bands array<long>"
+SKETCH_SAMPLES = 1024
+SKETCH_BITS = 1024
+LARGEST_UNION = 8 * SKETCH_SAMPLES
+PROFILE = "id long, n_shingles long, set_1 long, set_2 long, sketch array<long>, bands array<long>"
 
 
 def min_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -35,65 +34,78 @@ def min_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return low
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap in which each sample flips one bit, so equal samples cancel out in the XOR of two sketches."""
-    bits = mix(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(64 * SKETCH_WORDS)
-    odd = (np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_WORDS) % 2).astype(np.uint8)
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each sample flips one bit, so equal samples cancel out in the XOR of two sketches.
+
+    The samples come from one permutation: hashes are dealt into bins, and each bin that
+    has any gives its smallest one.
+    """
+    hashes = np.sort(mix(shingles ^ np.uint64(0x5DEECE66D)))
+    bins = hashes >> np.uint64(65 - SKETCH_SAMPLES.bit_length())
+    samples = hashes[np.append(True, bins[1:] != bins[:-1])]
+    bits = mix(samples) % np.uint64(SKETCH_BITS)
+    odd = (np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) % 2).astype(np.uint8)
     return np.packbits(odd).view(np.uint64)
 
 
-def sketch_limit(similarity: float) -> int:
-    """The most differing bits of two sketches whose sets are at least this similar.
+def sketch_limits(similarity: float) -> np.ndarray:
+    """For each size of a union, the most differing bits of the sketches of two sets that are at least this similar.
 
-    Each sample differs with probability ``1 - similarity`` and then flips up
-    to two bits. Six standard deviations above the mean leave out fewer than one
-    true pair in a hundred million.
+    Each set flips a bit for each bin where it has a member, unless the smallest member of both sets together, which is
+    common to them with the probability ``similarity``, cancels both flips. Flips of one bit cancel out too.
+    Six standard deviations above the mean leave out fewer than one true pair in a hundred million.
     """
-    differing = SAMPLES * (1 - similarity)
-    return math.ceil(2 * (differing + 6 * math.sqrt(differing * similarity) + 1))
+    per_bin = np.arange(LARGEST_UNION + 1) / SKETCH_SAMPLES
+    own, either = (-np.expm1(-per_bin * share) for share in ((1 + similarity) / 2, 1))
+    flips = 2 * SKETCH_SAMPLES * (own - similarity * either)
+    even, pair = (1 - 2 / SKETCH_BITS) ** flips, (1 - 4 / SKETCH_BITS) ** flips
+    spread = SKETCH_BITS / 4 * (1 - even**2 + (SKETCH_BITS - 1) * (pair - even**2)) + 2 * even**2 * flips * similarity
+    return np.ceil(SKETCH_BITS / 2 * (1 - even) + 6 * np.sqrt(np.maximum(spread, 0)) + 2).astype(np.int32)
 
 
 def _profiles(shingle_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(lower=True)
-        factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+        factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
         places = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
-            rows, bands = [], []
+            rows, sketches, bands = [], [], []
             for words in reader.chunks(batch.column(1)):
                 for own in shingle_sets(words, shingle_words):
+                    rows.append([len(own), own.sum(), mix(own ^ np.uint64(0xA5A5A5A5)).sum()])
                     if not len(own):
-                        rows.append(np.zeros(3 + SKETCH_WORDS, np.uint64))
+                        sketches.append(None)
                         bands.append(None)
                         continue
-                    low = min_hashes(own, factors)
                     key = places
-                    for part in low.reshape(BANDS, BAND_ROWS).T:
+                    for part in min_hashes(own, factors).reshape(BANDS, BAND_ROWS).T:
                         key = mix(key + part)
-                    identity = [len(own), own.sum(), mix(own ^ np.uint64(0xA5A5A5A5)).sum()]
-                    rows.append(np.concatenate([np.array(identity, np.uint64), odd_sketch(low)]))
+                    sketches.append(odd_sketch(own).view(np.int64))
                     bands.append(key.view(np.int64))
-            values = np.array(rows, np.uint64).reshape(len(rows), 3 + SKETCH_WORDS).view(np.int64)
+            values = np.array(rows, np.uint64).reshape(len(rows), 3).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(np.ascontiguousarray(c)) for c in values.T), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_1", "set_2", *SKETCH, "bands"],
+                [batch.column(0), *(pa.array(np.ascontiguousarray(c)) for c in values.T), *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, bands))],
+                names=["id", "n_shingles", "set_1", "set_2", "sketch", "bands"],
             )
 
     return read
 
 
-def _alike_sketches(limit: int, percent: int):
+def _alike_sketches(percent: int):
+    limits = sketch_limits(percent / 100)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["band", "low", "high"]):
             ids, sizes, block = (table[c].to_numpy() for c in ("id", "n_shingles", "block"))
-            sketches = [table[c].to_numpy().view(np.uint64) for c in SKETCH]
+            sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
             a, b = [], []
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 if hi - lo < 2:
                     continue
-                bits = sum(np.bitwise_count(s[lo:hi, None] ^ s[None, lo:hi]).astype(np.int32) for s in sketches)
+                bits = sum(np.bitwise_count(s[:, None] ^ s).astype(np.int32) for s in sketches[lo:hi].T)
                 size = sizes[lo:hi]
-                alike = (bits <= limit) & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size))
+                union = np.minimum((size[:, None] + size) * 100 // (100 + percent) + 1, LARGEST_UNION)
+                alike = (bits <= limits[union]) & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size))
                 members, roots = spanning_pairs(alike & across(block[lo:hi]))
                 a += [lo + x for x in members]
                 b += [lo + x for x in roots]
@@ -172,11 +184,11 @@ def near_duplicate_groups(
         profile.select("id", *same).join(nodes, same, "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node")), "members"
     )
     heads = profile.join(members.where("id = node and n_shingles > 0").select("id"), "id", "left_semi")
-    buckets = heads.select(F.explode("bands").alias("band"), "id", "n_shingles", *SKETCH)
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    alike = in_block_pairs(buckets.join(sizes, "band"), "band", "size", "id", 512).mapInArrow(
-        _alike_sketches(sketch_limit(percent / 100), percent), "a long, b long"
-    )
+    buckets = heads.select(F.explode("bands").alias("band"), "id")
+    sizes = stored(buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band_sizes")
+    # Only documents that share a band with others need their sketches there.
+    shared = buckets.join(sizes, "band").join(heads.select("id", "n_shingles", "sketch"), "id")
+    alike = in_block_pairs(shared, "band", "size", "id", 512).mapInArrow(_alike_sketches(percent), "a long, b long")
     loose = stored(connected_components(alike), "loose")
     sizes = loose.groupBy("component").agg(F.count("*").alias("size"))
     # Texts go to their groups by a shuffle at any size, never by a broadcast of the groups.
