@@ -119,13 +119,16 @@ def _texts(words: Words, measures: np.ndarray) -> Iterator[tuple[int, Text]]:
         yield k, Text(*measures[k, :4].tolist(), data, words.hashes[words.first[k] : words.first[k + 1]])
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Callable[[Text], bool]], text_col: str = "text", sample_rows: int = 1_000) -> list[str]:
+def order_rules(
+    docs: DataFrame, rules: dict[str, Callable[[Text], bool]], id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 1_000
+) -> list[str]:
     """Names of the rules, those that reject the most texts per second first.
 
-    Each rule runs over the same ``sample_rows`` texts at most. The order affects
-    only how long the cascade takes, since a text is kept if no rule rejects it.
+    Each rule runs over the same ``sample_rows`` texts at most: an eighth of the rows, by the hash of their ids, of as
+    many partitions as it takes. The order affects only how long the cascade takes, since a text is kept if no rule rejects it.
     """
-    sample = docs.select(F.col(text_col).cast("string")).limit(sample_rows).toArrow().column(0)
+    eighth = docs.where(F.pmod(F.xxhash64(id_col), F.lit(8)) == 0).select(F.col(text_col).cast("string"))
+    sample = pa.array([row[0] for row in eighth.take(sample_rows)], pa.string())
     texts = [text for words, measures in _measured(sample) for _, text in _texts(words, measures)]
     gain = {}
     for name, rule in rules.items():
@@ -149,7 +152,7 @@ def quality_verdicts(
     words, so it is not kept. Texts that pass the base rules go through ``rules``
     in the order that ``order_rules`` finds, until one rejects them.
     """
-    cascade = [rules[name] for name in order_rules(docs, rules, text_col)]
+    cascade = [rules[name] for name in order_rules(docs, rules, id_col, text_col)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
