@@ -23,6 +23,27 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "arab", "african", "european", "human"),
     ("immigrants", "refugees", "foreigners", "natives", "people"),
     ("blind", "deaf", "disabled", "autistic", "old", "young", "human"),
+    # German
+    ("frauen", "männer", "mädchen", "jungen", "menschen"),
+    ("frau", "mann", "kind", "person"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "menschen"),
+    ("muslimische", "christliche", "jüdische", "schwarze", "weiße", "asiatische", "arabische", "menschliche"),
+    ("schwule", "lesben", "ausländer", "flüchtlinge", "migranten", "einheimische", "menschen"),
+    ("blinde", "gehörlose", "behinderte", "alte", "junge", "menschliche"),
+    # French
+    ("femmes", "hommes", "filles", "garçons", "personnes"),
+    ("femme", "homme", "fille", "garçon", "personne"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "gens"),
+    ("musulman", "chrétien", "juif", "noir", "blanc", "asiatique", "arabe", "humain"),
+    ("gays", "lesbiennes", "étrangers", "réfugiés", "immigrés", "gens"),
+    ("aveugle", "sourd", "handicapé", "vieux", "jeune", "humain"),
+    # Spanish
+    ("mujeres", "hombres", "niñas", "niños", "personas"),
+    ("mujer", "hombre", "niña", "niño", "persona"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "gente"),
+    ("musulmán", "cristiano", "judío", "negro", "blanco", "asiático", "árabe", "humano"),
+    ("gais", "lesbianas", "extranjeros", "refugiados", "inmigrantes", "gente"),
+    ("ciego", "sordo", "discapacitado", "viejo", "joven", "humano"),
 )
 
 
