@@ -108,6 +108,52 @@ def _publisher(folder: str):
     return publish
 
 
+def _place(starts: list[int]):
+    """Which range an id lies in, given the first id of each, in order."""
+    bounds = np.array(starts[1:], np.int64)
+
+    @F.arrow_udf("int")
+    def place(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.to_numpy(), "right").astype(np.int32))
+
+    return place("id")
+
+
+def _shard_starts(keys: DataFrame, shard_bytes: int) -> list[int]:
+    """The first id of each shard, from the ``id`` and ``size`` of all pages.
+
+    The range of the ids is cut into equal bins, and bins that are too large for a
+    shard are cut again, until none is, or it holds a single id.
+    """
+    low, high = keys.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return [0]
+    bins, sizes = {low: high + 1}, {}
+    new = _cut(low, high + 1, BINS)
+    while new:
+        bins |= new
+        starts = sorted(bins)
+        found = {starts[place]: size for place, size in keys.groupBy(_place(starts)).agg(F.sum("size")).collect()}
+        sizes = {start: found.get(start, 0) for start in starts}
+        new = {}
+        for start, end in bins.items():
+            if sizes[start] > shard_bytes and end - start > 1:
+                new |= _cut(start, end, 4 * -(-sizes[start] // shard_bytes))
+    shards, held = [low], 0
+    for start, size in sorted(sizes.items()):
+        if held and held + size > shard_bytes:
+            shards.append(start)
+            held = 0
+        held += size
+    return shards
+
+
+def _cut(low: int, high: int, parts: int) -> dict[int, int]:
+    """The range of whole numbers cut into parts of one width: the end of each by its start."""
+    width = -(-(high - low) // parts)
+    return {start: min(start + width, high) for start in range(low, high, width)}
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -121,8 +167,7 @@ def write_archives(
 ) -> DataFrame:
     """Write one record per page and return the manifest: ``file``, ``n_records`` and ``n_bytes``.
 
-    Pages are sorted by id and cut into shards of about ``shard_bytes`` of text, by a
-    histogram of the ids, so the same table gives the same files, byte for byte. A
+    Pages are sorted by id and cut into shards of about ``shard_bytes`` of text, however their ids are spread, so the same table gives the same files, byte for byte. A
     shard's files roll over at ``max_file_bytes`` of compressed data. Of pages with
     equal payloads of at least ``least_shared_bytes``, the one with the largest id is
     a response and the others revisit it. A null text is an empty payload; ids
@@ -142,19 +187,13 @@ def write_archives(
     shared = large.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = large.join(shared, "digest").where("id < refers_to").select("id", "refers_to")
 
-    low, high = keys.agg(F.min("id"), F.max("id")).first()
-    width = ((high or 0) - (low or 0)) // BINS + 1
-    bin_of = F.floor((F.col("id") - F.lit(low or 0)) / width).cast("int")
-    sizes = np.zeros(BINS, np.int64)
-    for place, size in keys.groupBy(bin_of).agg(F.sum("size")).collect():
-        sizes[place] = size
-    shards = ((np.cumsum(sizes) - sizes) // shard_bytes).tolist()
+    first_ids = _shard_starts(keys, shard_bytes)
 
     filesystem, inner = _filesystem(folder)
     filesystem.create_dir(inner, recursive=True)
     marks = revisits.selectExpr("id", "cast(null as string) as url", "cast(null as string) as payload", "refers_to")
-    dealt = rows.withColumn("refers_to", F.lit(None).cast("long")).union(marks).withColumn("shard", F.lit(shards)[bin_of])
-    dealt = dealt.repartitionByRange(shards[-1] + 1, "shard").sortWithinPartitions("shard", "id", F.col("refers_to").desc_nulls_last())
+    dealt = rows.withColumn("refers_to", F.lit(None).cast("long")).union(marks).withColumn("shard", _place(first_ids))
+    dealt = dealt.repartitionByRange(len(first_ids), "shard").sortWithinPartitions("shard", "id", F.col("refers_to").desc_nulls_last())
     written = dealt.select("shard", "id", "url", "payload", "refers_to").mapInArrow(_writer(folder, date, max_file_bytes), MANIFEST)
     manifest = stored(written, "manifest")
     published = manifest.mapInArrow(_publisher(folder), MANIFEST).select("file", "n_records", "n_bytes")
