@@ -18,6 +18,9 @@ from marketpanel.llm.bags import BUCKETS, bag_reader, buckets, training_bags
 from marketpanel.llm.stages import stored
 
 
+STORED_STEPS = 8
+
+
 def train_domains(labelled: DataFrame, domains: list[str], max_rows: int = 5_000) -> np.ndarray:
     """For each word bucket and domain, the log probability of the bucket, from at most ``max_rows`` labelled texts.
 
@@ -57,94 +60,46 @@ def domain_posteriors(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id"
     return texts.mapInArrow(read, "id long, n_words long, posterior array<double>")
 
 
-def _raised_rates(members: DataFrame, shares: np.ndarray, least_rate: float, tolerance: float, max_steps: int) -> DataFrame:
-    """The rates nearest to ``least_rate``, and none below it, whose words have the given shares of their own total.
-
-    Such rates exceed the least one by a weighted sum of how far the document's degrees
-    lie above the shares, where that is positive. Newton's method finds the weights, one
-    for each domain, with one aggregation over the documents for each step.
-    """
-    above = [F.col("posterior")[k] - F.lit(float(share)) for k, share in enumerate(shares)]
-    n_domains, words = len(shares), F.col("n_words")
-
-    def raised(weights: np.ndarray):
-        return sum((F.lit(float(w)) * x for w, x in zip(weights, above, strict=True)), F.lit(0.0))
-
-    def measured(weights: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
-        """Words drawn, the convex function to minimise, its gradient (the domains' gaps) and its curvature."""
-        more = F.greatest(F.lit(0.0), raised(weights))
-        counts = F.lit(True) if not weights.any() else more > 0
-        sums = [words * (least_rate + more), words * (least_rate * raised(weights) + more * more / 2)]
-        sums += [words * (least_rate + more) * x for x in above]
-        sums += [F.when(counts, words * x * y).otherwise(0.0) for x in above for y in above]
-        found = members.agg(*(F.coalesce(F.sum(x), F.lit(0.0)).alias(f"sum_{k}") for k, x in enumerate(sums))).first()
-        found = np.array(found, float)
-        return found[0], found[1], found[2 : 2 + n_domains], found[2 + n_domains :].reshape(n_domains, n_domains)
-
-    weights = np.zeros(n_domains)
-    total, value, gaps, curvature = measured(weights)
-    # Keeps the weights finite where no rates reach the shares.
-    ridge = 1e-7 * max(total, 1.0)
-    # The first step would be exact if each document had one domain only.
-    sizes = np.maximum(gaps / least_rate + shares * total / least_rate, 1e-3 * max(total, 1.0))
-    wanted = np.maximum(shares, 1e-3)
-    step, length = least_rate * (max(sizes / wanted) * wanted / sizes - 1), 1.0
-    largest = int(np.argmax(sizes / wanted))
-    step[largest] = -(wanted @ step) / wanted[largest]
-    slope = gaps
-    for _ in range(max_steps):
-        if np.all(np.abs(gaps + ridge * weights) <= tolerance * np.maximum(shares * total, 1.0)):
-            break
-        if step is None:
-            slope = gaps + ridge * weights
-            step, length = -np.linalg.solve(curvature + ridge * np.eye(n_domains), slope), 1.0
-        tried = weights + length * step
-        new = measured(tried)
-        if new[1] + ridge * tried @ tried / 2 <= value + ridge * weights @ weights / 2 + 1e-4 * length * slope @ step:
-            weights, step = tried, None
-            total, value, gaps, curvature = new
-        elif not weights.any() and slope is gaps:
-            step, slope = None, None
-        else:
-            length /= 2
-    return members.withColumn("rate", F.lit(float(least_rate)) + F.greatest(F.lit(0.0), raised(weights)))
-
-
 def document_rates(
-    members: DataFrame, targets: list[float], least_rate: float = 0.0, tolerance: float = 1e-4, max_steps: int = 60
+    members: DataFrame, targets: list[float], least_rate: float = 0.0, tolerance: float = 1e-4, max_steps: int = 100
 ) -> DataFrame:
     """``members`` (from ``domain_posteriors``) with the ``rate`` at which to draw each document.
 
-    ``targets`` are the domains' shares of the words. With a least rate of 0 the
-    wanted total is that of the corpus: the rates start from 1 and
-    minimise the squared gaps between expected and wanted words of each domain,
-    each relative to the domain's size. With a least rate above 0 the total follows
-    from the rates, which stay as near to the least one as the shares allow. Each step
-    is one aggregation over the documents; steps end when
-    every domain is within ``tolerance`` of its target.
+    ``targets`` are the domains' shares of the words. Projected gradient steps minimise the squared gaps between
+    expected and wanted words of each domain, each relative to the domain's size, while no rate falls below
+    ``least_rate``. With a least rate of 0 the wanted total is that of the corpus, and the rates start from 1. Otherwise
+    the total follows from the rates, which start where they would reach the targets if each document had one domain only.
+
+    Each step is one aggregation over the documents, and the rates are stored every few steps. Steps end
+    when every domain is within ``tolerance`` of its target.
     """
     shares = np.array(targets, float) / sum(targets)
-    if least_rate:
-        return _raised_rates(members, shares, least_rate, tolerance, max_steps)
     columns = [F.col("posterior")[k] for k in range(len(shares))]
-    rate = F.lit(1.0)
 
-    def expected(rate) -> np.ndarray:
-        sums = [F.coalesce(F.sum(rate * F.col("n_words") * c), F.lit(0.0)) for c in columns]
-        return np.array(members.agg(*(s.alias(f"domain_{k}") for k, s in enumerate(sums))).first(), float)
+    def weighted(weights: np.ndarray):
+        return sum((c * F.lit(float(w)) for c, w in zip(columns, weights, strict=True)), F.lit(0.0))
 
-    sizes = expected(rate)
-    wanted = shares * sizes.sum()
-    reached = sizes
-    for _ in range(max_steps):
-        gaps = (reached - wanted) / np.maximum(sizes, 1.0)
+    def expected(rated: DataFrame) -> np.ndarray:
+        sums = [F.coalesce(F.sum(F.col("rate") * F.col("n_words") * c), F.lit(0.0)) for c in columns]
+        return np.array(rated.agg(*(s.alias(f"domain_{k}") for k, s in enumerate(sums))).first(), float)
+
+    rated = members.withColumn("rate", F.lit(1.0))
+    reached = expected(rated)
+    sizes, total = np.maximum(reached, 1.0), reached.sum()
+    if least_rate:
+        start = shares / sizes
+        start *= least_rate / start[start > 0].min()
+        rated = rated.withColumn("rate", F.greatest(F.lit(float(least_rate)), weighted(start)))
+        reached = expected(rated)
+    for step in range(1, max_steps + 1):
+        wanted = shares * (reached.sum() if least_rate else total)
         if np.all(np.abs(reached - wanted) <= tolerance * np.maximum(wanted, 1.0)):
             break
-        step = sum((c * F.lit(float(gap)) for c, gap in zip(columns, gaps, strict=True)), F.lit(0.0))
-        members = members.withColumn("rate", F.greatest(F.lit(0.0), (F.col("rate") if "rate" in members.columns else F.lit(1.0)) - step))
-        rate = F.col("rate")
-        reached = expected(rate)
-    return members if "rate" in members.columns else members.withColumn("rate", F.lit(1.0))
+        rated = rated.withColumn("rate", F.greatest(F.lit(float(least_rate)), F.col("rate") - weighted((reached - wanted) / sizes)))
+        if step % STORED_STEPS == 0:
+            rated = stored(rated, "rates")
+        reached = expected(rated)
+    return rated
 
 
 def mixture(
