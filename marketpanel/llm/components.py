@@ -18,7 +18,8 @@ def _to_smallest(edges: DataFrame, onto_larger: bool) -> DataFrame:
         pairs = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         pairs = edges
-    low = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Stored, so that adaptive execution can split the edges of a node that has very many.
+    low = stored(pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "smallest")
     moved = pairs.join(low, "a")
     if onto_larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

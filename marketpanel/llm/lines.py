@@ -1,7 +1,8 @@
 """Removal of passages, made of whole lines, that occurred earlier in the corpus.
 
-Winnowing picks a fingerprint from every stretch of lines that is long enough to
-count as a passage; only stretches that share a fingerprint are compared.
+Winnowing picks a fingerprint from every stretch of lines that is long enough to count as
+a passage. Stretches whose fingerprints occur more than once are matched by their
+content, and matches that overlap or adjoin grow into whole passages.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.stages import stored
+from marketpanel.llm.stages import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,16 +59,19 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "lines",
     )
     stretches = stored(_stretches(lines, min_words), "stretches")
-    # A fingerprint that is at one place only cannot mark a repeated passage.
-    marks = (
+    # A fingerprint that is at one place only cannot mark a repeated passage. Aggregates are stored before they are joined on
+    # their key, so that adaptive execution can split the stretches of a passage that very many texts share.
+    marks = stored(
         stretches.groupBy("fingerprint")
         .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("at").alias("top"), F.max("at").alias("bottom"))
         .where("low < high or top < bottom")
-        .select("fingerprint")
+        .select("fingerprint"),
+        "marks",
     )
     shared = stretches.join(marks, "fingerprint", "left_semi")
     place = F.struct("id", "first")
     earliest = shared.groupBy("key", "words").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest")
+    earliest = stored(earliest, "earliest")
     later = shared.join(earliest, ["key", "words"]).where(place > F.col("earliest")).groupBy("id", "first").agg(F.max("last").alias("last"))
     so_far = Window.partitionBy("id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     opens = F.coalesce(F.col("first") > F.max("last").over(so_far) + 1, F.lit(True))
@@ -84,15 +88,16 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined again. A text may become empty. A run that overlaps its own earlier
     copy is cut where the overlap begins.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    per_text = runs.groupBy(F.col("id").alias("_run_id")).agg(
-        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("_runs"), F.sum(F.expr("last - first + 1")).alias("_removed")
+    found, split = free_name(docs, "found_runs"), free_name(docs, "split_lines")
+    runs = repeated_runs(docs, id_col, text_col, min_words).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"), F.sum(F.expr("last - first + 1")).alias("n_removed")
     )
-    lines = F.split(F.col(text_col), "\n", -1)
+    joined = docs.join(runs.select(F.struct("*").alias(found)), F.col(id_col) == F.col(f"{found}.id"), "left")
+    joined = joined.withColumn(split, F.when(F.col(found).isNotNull(), F.split(F.col(text_col), "\n", -1)))
     # What stays lies between one run's end and the next one's begin.
-    begins = F.concat(F.array(F.lit(0)), F.transform("_runs", lambda r: r["last"] + 1))
-    ends = F.concat(F.transform("_runs", lambda r: r["first"]), F.array(F.size(lines)))
-    between = F.zip_with(begins, ends, lambda a, b: F.slice(F.col("_lines"), a + 1, b - a))
-    joined = docs.join(per_text, F.col(id_col) == F.col("_run_id"), "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines))
-    left = F.when(F.col("_runs").isNotNull(), F.array_join(F.flatten(between), "\n")).otherwise(F.col(text_col))
-    return joined.withColumns({text_col: left, "n_removed_lines": F.coalesce("_removed", F.lit(0))}).drop("_run_id", "_runs", "_removed", "_lines")
+    runs = F.col(f"{found}.runs")
+    begins = F.concat(F.array(F.lit(0)), F.transform(runs, lambda r: r["last"] + 1))
+    ends = F.concat(F.transform(runs, lambda r: r["first"]), F.array(F.size(split)))
+    between = F.zip_with(begins, ends, lambda a, b: F.slice(F.col(split), a + 1, b - a))
+    left = F.when(F.col(found).isNotNull(), F.array_join(F.flatten(between), "\n")).otherwise(F.col(text_col))
+    return joined.withColumns({text_col: left, "n_removed_lines": F.coalesce(f"{found}.n_removed", F.lit(0))}).drop(found, split)

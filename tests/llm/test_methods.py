@@ -48,15 +48,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(s) for k, s in enumerate(sets)}
 
 
-def test_sketches_keep_similar_pairs():
+def test_sketches_tell_similar_pairs_from_related_ones():
     rng = np.random.default_rng(3)
-    factors = near_duplicates.mix(np.arange(1, near_duplicates.SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-    members = rng.integers(0, 2**63, 1200, dtype=np.uint64)
-    bits = []
-    for changed in (80, 900):
-        a, b = (near_duplicates.odd_sketch(near_duplicates.min_hashes(s, factors)) for s in (members[:1000], members[changed : 1000 + changed // 3]))
-        bits.append(int(np.bitwise_count(a ^ b).sum()))
-    assert bits[0] <= near_duplicates.sketch_limit(0.85) < bits[1]
+    limits = near_duplicates.sketch_limits(0.85)
+    for size in (30, 300, 3_000, 30_000):
+        shared = {"alike": [], "related": []}
+        for _ in range(40):
+            for kind, similarity in (("alike", 0.86), ("related", 0.55)):
+                both = int(np.ceil(size * 2 * similarity / (1 + similarity)))
+                members = rng.integers(0, 2**63, 2 * size - both, dtype=np.uint64)
+                a, b = (near_duplicates.odd_sketch(np.sort(s)) for s in (members[:size], members[-size:]))
+                limit = limits[min(int(2 * size / 1.85) + 1, near_duplicates.LARGEST_UNION)]
+                shared[kind].append(int(np.bitwise_count(a ^ b).sum()) <= limit)
+        assert all(shared["alike"])
+        assert size < 300 or not any(shared["related"])
 
 
 def test_large_parts_are_split_across_tasks(spark):
@@ -71,23 +76,42 @@ def test_large_parts_are_split_across_tasks(spark):
     assert sum(r.n_links for r in found) == 2 * len(links)
 
 
-def test_each_tree_keeps_similar_vectors_together():
-    rng = np.random.default_rng(3)
-    n, least = 10_000, 0.931
+def pairs_just_similar(n, common, seed):
+    """``n`` vectors and for each another one with a cosine of 0.931, in labels whose vectors have a mean cosine of ``common``."""
+    rng = np.random.default_rng(seed)
     own, apart = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, n, 63)))
     apart -= (apart * own).sum(axis=1, keepdims=True) * own
     apart /= np.linalg.norm(apart, axis=1, keepdims=True)
-    # Vectors spread evenly, and with a mean cosine of 0.8.
-    for common in (0.0, 0.8):
-        cosine = (least - common) / (1 - common)
-        near = cosine * own + np.sqrt(1 - cosine**2) * apart
-        vectors = np.concatenate([np.hstack([np.full((n, 1), np.sqrt(common)), np.sqrt(1 - common) * x]) for x in (own, near)])
-        together = np.zeros(n, bool)
-        for leaf in embeddings.leaves(vectors, np.arange(2 * n), rng):
-            inside = np.zeros(2 * n, bool)
-            inside[leaf] = True
-            together |= inside[:n] & inside[n:]
+    cosine = (0.931 - common) / (1 - common)
+    near = cosine * own + np.sqrt(1 - cosine**2) * apart
+    return np.concatenate([np.hstack([np.full((n, 1), np.sqrt(common)), np.sqrt(1 - common) * x]) for x in (own, near)])
+
+
+def test_trees_bring_similar_vectors_together():
+    for n, common in ((100, 0.0), (2_000, 0.0), (2_000, 0.8)):
+        vectors, rng = pairs_just_similar(n, common, 3), np.random.default_rng(4)
+        together, compared = np.zeros(n, bool), 0
+        trees = embeddings.trees_needed(2 * n, 1 - common, 0.93)
+        for _ in range(trees):
+            for leaf in embeddings.leaves(vectors, np.arange(2 * n), rng):
+                inside = np.zeros(2 * n, bool)
+                inside[leaf] = True
+                together |= inside[:n] & inside[n:]
+                compared += len(leaf) ** 2
+                assert len(leaf) <= embeddings.LEAF_ROWS
         assert together.mean() > 0.98
+        assert compared < (0.9 if common else 0.7) * (2 * n) ** 2
+
+
+def test_recall_within_and_across_tasks(spark):
+    n = 400
+    rows = [(k + 10_000 * label, v.tolist(), label) for label, common in ((1, 0.0), (2, 0.8)) for k, v in enumerate(pairs_just_similar(n, common, label))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for group_rows in (20_000, 300):
+        found = {r.vec_id: r.component_id for r in embeddings.similar_vectors(table, group_rows=group_rows).collect()}
+        for label in (1, 2):
+            joined = [found[k + 10_000 * label] == found[k + n + 10_000 * label] for k in range(n)]
+            assert np.mean(joined) >= 0.95
 
 
 def test_repeated_passages_go_and_short_ones_stay(spark):
@@ -140,7 +164,7 @@ def test_patience_alignment_and_notices(spark):
     texts = ["é Released, under the MIT license! bye", "Licensed under CC BY-NC 4.0.", "the license under version", "released under a MIT License"]
     found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     notices = {r.doc_id: [(n.license, texts[r.doc_id][n.begin : n.end]) for n in r.notices] for r in found.collect()}
-    assert notices == {0: [("MIT", "Released, under the MIT license")], 1: [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")], 2: [], 3: []}
+    assert notices == {0: [("MIT", "Released, under the MIT license")], 1: [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")], 2: [], 3: [("MIT", "released under a MIT")]}
 
 
 def licenses_in(spark, texts):
@@ -203,3 +227,28 @@ def test_words_of_odd_text():
     hashes = [w.hashes[lo:hi].tolist() for w in words for lo, hi in zip(w.first[:-1], w.first[1:], strict=True)]
     assert hashes[0] == hashes[4] and hashes[1] == hashes[2] == [] and hashes[3][1] == hashes[0][1]
     assert len(hashes[3]) == 2
+
+
+def test_notices_with_insertions_and_short_wordings(spark):
+    words = licenses.NOTICES["MIT"][-1].split()
+    inserted = " ".join([*words[:9], *(f"x{k}" for k in range(12)), *words[9:20], *(f"y{k}" for k in range(60)), *words[20:]])
+    texts = [
+        inserted, "Distributed under the MIT License", "Dual licensed under MIT and Apache 2.0", "Available under CC BY 4.0",
+        "// SPDX-License-Identifier: GPL-2.0", "This is free and unencumbered software released into the public domain.",
+        "made available under the terms of the Eclipse Public License v2.0", "Distributed under the Boost Software License, Version 1.0.",
+        "Released under CC0 1.0", "licensed " + "word " * 300 + "under " + "word " * 300 + "the MIT License",
+    ]
+    assert licenses_in(spark, texts) == [
+        ["MIT"], ["MIT"], ["MIT", "Apache-2.0"], ["CC-BY-4.0"], ["GPL-2.0"], ["Unlicense"], ["EPL-2.0"], ["BSL-1.0"], ["CC0-1.0"], [],
+    ]
+
+
+def test_texts_with_a_common_template_are_not_grouped(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    template = " ".join(f"t{k}" for k in range(300))
+    texts = [(k, template + " " + " ".join(f"w{x}" for x in rng.integers(0, 10**9, 130))) for k in range(150)]
+    groups = []
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda edges: groups.append(edges.count()) or components.connected_components(edges))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85)
+    assert found.where("not kept").count() == 0
+    assert groups[0] < 15

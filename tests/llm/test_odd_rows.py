@@ -111,6 +111,22 @@ def test_odd_pages(spark, scratch):
     assert warc.read_archives(spark, os.path.join(scratch, "none")).count() == 0
 
 
+def test_page_ids_of_the_whole_range(spark, scratch):
+    ids = [-(2**63), -5, *range(300), 10**15, 2**63 - 1]
+    pages = spark.createDataFrame([(k, "u", f"{k} " * 100) for k in ids], "page_id long, url string, html string")
+    manifest = warc.write_archives(pages, os.path.join(scratch, "far"), shard_bytes=8_000).collect()
+    assert {r.id: r.payload for r in warc.read_archives(spark, os.path.join(scratch, "far")).collect()} == {k: f"{k} " * 100 for k in ids}
+    assert max(r.n_records for r in manifest) < 60 and len(manifest) >= 10
+
+
+def test_clashing_columns_stay(spark):
+    passage = "\n".join(" ".join(f"w{k}x{j}" for j in range(20)) for k in range(4))
+    docs = spark.createDataFrame([(1, passage, 1, 2), (2, "own\n" + passage, 3, 4)], "doc_id long, text string, found_runs int, split_lines int")
+    found = lines.without_repeated_runs(docs)
+    assert found.columns == [*docs.columns, "n_removed_lines"]
+    assert sorted(map(tuple, found.collect())) == [(1, passage, 1, 2, 0), (2, "own", 3, 4, 4)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [
@@ -129,7 +145,7 @@ def test_corpus_pipeline_stages(spark, sf0001):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
     import corpus_pipeline
 
-    docs = documents(spark, [*TEXTS, " ".join(f"new{k}" for k in range(40))]).drop("id", "component", "copies")
+    docs = documents(spark, [*TEXTS, " ".join(f"new{k}" for k in range(40))])
     for _, stage in corpus_pipeline.STAGES:
         before, docs = docs, stage(spark, docs, sf0001)
         if stage is not corpus_pipeline.training_ids:
