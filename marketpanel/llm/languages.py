@@ -64,9 +64,11 @@ def train_languages(labelled: DataFrame, max_texts: int = 4_000) -> tuple[list[s
     texts, about as many are taken, by the hashes of their ids. Rows without a label or text are ignored.
     """
     labelled = labelled.where("label is not null and text is not null")
-    share = F.least(F.lit(1.0), max_texts / F.count("*"))
-    sizes = labelled.groupBy("label").agg(share.alias("share"))
-    sample = labelled.join(sizes, "label").where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    taken = F.lit(0)
+    for label, size in sizes.items():
+        taken = F.when(F.col("label") == label, F.lit(int((1 << 40) * min(1, max_texts / size)))).otherwise(taken)
+    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < taken)
     texts = sample.select(F.col("label").cast("string"), F.lower("text"))
     counts = texts.mapInArrow(_count_trigrams, "label string, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(set(counts["label"].to_pylist()))
