@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("export", help="strictly clean a listing and export it for spreadsheets")
     e.add_argument("--listing", required=True, help="folder of listing text")
     e.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    e.add_argument("--row-per-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
     e.add_argument("--kind", choices=("fund", "stock"), required=True)
     e.add_argument("--path", required=True)
     return p
@@ -83,7 +84,7 @@ def main(argv=None) -> int:
 
         schema = FUND_LISTING_TEXT if args.kind == "fund" else STOCK_LISTING_TEXT
         if args.format == "csv":
-            raw = read_listing_csv(spark, args.listing, schema)
+            raw = read_listing_csv(spark, args.listing, schema, row_per_line=args.row_per_line)
         else:
             raw = spark.read.schema(schema).parquet(args.listing)
         cleaner = clean.clean_funds if args.kind == "fund" else clean.clean_stocks

@@ -42,18 +42,23 @@ def write_listing_csv(df: DataFrame, path: str, keep_empty: bool = False) -> Non
 
 
 def read_listing_csv(
-    spark: SparkSession, path: str, schema: T.StructType, keep_empty: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, keep_empty: bool = False, row_per_line: bool = False
 ) -> DataFrame:
     """Read a comma CSV with a header, every column as the schema says (text
     for listings: pt-BR ``1.234`` must not be inferred as 1.234). An empty
-    field is NULL; a quoted empty field is empty text when ``keep_empty``."""
+    field is NULL; a quoted empty field is empty text when ``keep_empty``.
+
+    A field may hold line breaks, so each file is read by one task. With
+    ``row_per_line`` large files are split over many; a row that goes on over
+    a line break then fails the job once all columns are read."""
     reader = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", not row_per_line)
+        .option("mode", "FAILFAST" if row_per_line else "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators import conform, summarize
@@ -31,6 +32,31 @@ def test_listing_csv_roundtrip(spark, scratch):
     assert kept == sorted(rows)
 
 
+def test_large_csv_files_are_split(spark, scratch):
+    rows = [tuple(f"{k} {c}, \"é\" " for c in range(13)) for k in range(3_000)]
+    path = os.path.join(scratch, "large")
+    files.write_listing_csv(spark.createDataFrame(rows, FUND_LISTING_TEXT).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = files.read_listing_csv(spark, path, FUND_LISTING_TEXT, row_per_line=True)
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("place", [0, 5, 12])
+def test_line_breaks_do_not_pass_for_rows(spark, scratch, place):
+    # Made-up text: one field goes on in a second line.
+    row = ["x"] * 13
+    row[place] = "a\nb"
+    path = os.path.join(scratch, "broken")
+    files.write_listing_csv(spark.createDataFrame([tuple(row)], FUND_LISTING_TEXT), path)
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        files.read_listing_csv(spark, path, FUND_LISTING_TEXT, row_per_line=True).collect()
+
+
 def test_spreadsheet_export_has_mark_and_values(spark, scratch):
     summary = summarize.daily_summary(conform.kept_snapshots(golden_raw(spark)))
     path = os.path.join(scratch, "export")
