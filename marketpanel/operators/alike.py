@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketpanel.session import run_dir
+from marketpanel.session import stored
 
 
 def daily_returns(panel: DataFrame) -> DataFrame:
@@ -75,10 +75,7 @@ def funds_moving_alike(panel: DataFrame, most: int = 10, least_days: int = 30, b
     Funds are dealt into blocks, and each task multiplies the return matrices of two blocks, which covers all
     pairs. Only each fund's best partners in a block come out, so pairs are never written.
     """
-    spark = panel.sparkSession
-    path = run_dir(spark, "daily-returns")
-    daily_returns(panel).write.parquet(path)
-    returns = spark.read.parquet(path)
+    returns = stored(daily_returns(panel), "daily-returns")
     blocks = -(-returns.count() // block_funds)
     own = F.pmod(F.xxhash64("papel"), F.lit(max(blocks, 1))).cast("int")
     dealt = returns.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))

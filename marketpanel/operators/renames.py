@@ -4,17 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketpanel.session import run_dir
+from marketpanel.session import stored
 
 COMPARED = ("cotacao", "valor_de_mercado")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def life_spans(panel: DataFrame) -> DataFrame:
     """One row per fund: its first and last day, and its earliest and latest known sector, price and market value."""
     known = [
@@ -47,13 +41,13 @@ def renamed_tickers(panel: DataFrame, most_days: int = 10, tolerance: float = 0.
     near = F.lit(True)
     for c in COMPARED:
         near &= F.abs(F.col(f"first_{c}") - F.col(f"last_{c}")) <= tolerance * F.abs(f"last_{c}")
-    pairs = _stored(old.join(new, ["segmento", "first_day"]).where(near).select("old_papel", "new_papel", "last_day", "first_day"), "rename-candidates")
+    pairs = stored(old.join(new, ["segmento", "first_day"]).where(near).select("old_papel", "new_papel", "last_day", "first_day"), "rename-candidates")
     only = [pairs.groupBy(c).count().where("count = 1").select(c) for c in ("old_papel", "new_papel")]
     links = pairs.join(only[0], "old_papel", "left_semi").join(only[1], "new_papel", "left_semi")
-    links = _stored(links.withColumn("current_papel", F.col("new_papel")), "renames")
+    links = stored(links.withColumn("current_papel", F.col("new_papel")), "renames")
     while True:
         further = links.select(F.col("old_papel").alias("current_papel"), F.col("current_papel").alias("later"))
         joined = links.join(further, "current_papel", "left")
         if joined.where("later is not null").isEmpty():
             return links.select("old_papel", "new_papel", "last_day", "first_day", "current_papel")
-        links = _stored(joined.select("old_papel", "new_papel", "last_day", "first_day", F.coalesce("later", "current_papel").alias("current_papel")), "renames")
+        links = stored(joined.select("old_papel", "new_papel", "last_day", "first_day", F.coalesce("later", "current_papel").alias("current_papel")), "renames")

@@ -12,7 +12,7 @@ from marketpanel.operators import alike, conform, distributions, misreads, renam
 from marketpanel.operators.panel import fund_panel
 from marketpanel.plans.refine import CLEAN_FUND_PANEL_SQL
 from marketpanel.schemas import DETAIL_RENAMES, FUND_MEASURES
-from marketpanel.session import run_dir, shared_dir, table_path
+from marketpanel.session import run_dir, shared_dir, stored, table_path
 from marketpanel.sources import catalog
 
 
@@ -22,9 +22,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund panel, written once for jobs that read it several times."""
-    path = run_dir(spark, "fund-panel")
-    fund_panel(_snapshots(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(fund_panel(_snapshots(spark, data_dir)), "fund-panel")
 
 
 _AROUND = "(PARTITION BY papel, measure ORDER BY dt ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING EXCLUDE CURRENT ROW)"
@@ -153,7 +151,5 @@ def funds_moving_alike(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each measure's distribution moved from month to month, from one stored summary per day and measure."""
     detail = conform.rename_columns(conform.kept_snapshots(_snapshots(spark, data_dir)), DETAIL_RENAMES)
-    path = run_dir(spark, "day-summaries")
     measures = [DETAIL_RENAMES.get(c, c) for c in FUND_MEASURES]
-    distributions.day_summaries(detail, measures).write.parquet(path)
-    return distributions.monthly_drift(spark.read.parquet(path))
+    return distributions.monthly_drift(stored(distributions.day_summaries(detail, measures), "day-summaries"))

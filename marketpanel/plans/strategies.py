@@ -9,7 +9,7 @@ from marketpanel.operators.panel import fund_panel
 from marketpanel.plans.bars import read_price_bars
 from marketpanel.plans.fund_studies import MISREAD_VALUES_SQL
 from marketpanel.plans.refine import CLEAN_FUND_PANEL_SQL
-from marketpanel.session import run_dir, table_path
+from marketpanel.session import stored, table_path
 
 _BACK = "(PARTITION BY papel ORDER BY dt ROWS 19 PRECEDING)"
 MONTHLY_INCOME_PORTFOLIO_SQL = f"""
@@ -47,9 +47,8 @@ def monthly_income_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel = fund_panel(spark.read.parquet(table_path(data_dir, "fund_snapshots")))
     prices = ("cotacao",)
-    path = run_dir(spark, "priced-panel")
-    misreads.correct_misreads(misreads.find_misreads(panel, prices), prices).select("papel", "dt", "cotacao", "dividend_yield", "liquidez").write.parquet(path)
-    return strategies.income_portfolio(spark.read.parquet(path))
+    priced = misreads.correct_misreads(misreads.find_misreads(panel, prices), prices)
+    return strategies.income_portfolio(stored(priced.select("papel", "dt", "cotacao", "dividend_yield", "liquidez"), "priced-panel"))
 
 
 def stock_gains_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
