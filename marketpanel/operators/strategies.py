@@ -11,9 +11,9 @@ PRICE_MULTIPLES = ("pl", "pvp", "evebit")
 RETURNS = ("dy", "roic")
 
 
-def _usual(column: str, frame, least_values: int) -> Column:
-    """The median of the values above 0 in the frame, or null if there are too few."""
-    values = F.filter(F.collect_list(column).over(frame), lambda x: x > 0)
+def _usual(recent: str, least_values: int) -> Column:
+    """The median of an array's values above 0, or null if there are too few."""
+    values = F.filter(recent, lambda x: x > 0)
     return F.when(F.size(values) >= least_values, median(values))
 
 
@@ -32,14 +32,16 @@ def income_portfolio(
     ``gain`` and ``portfolio``, the value after the sale of 100 put in at the start, in equal parts each month.
     """
     rows = panel.select("papel", "dt", F.trunc("dt", "month").alias("month"), F.col("cotacao").alias("price"), "dividend_yield", "liquidez")
-    back = Window.partitionBy("papel").orderBy("dt").rowsBetween(1 - rows_back, 0)
-    usual = rows.withColumns({"usual_yield": _usual("dividend_yield", back, least_values), "usual_trade": _usual("liquidez", back, least_values)})
     # One row per month, so its window is small.
-    months = rows.groupBy("month").agg(F.max("dt").alias("bought"))
     following = Window.orderBy("month")
-    months = months.select("bought", F.lead("bought").over(following).alias("sold"), F.lead("month").over(following).alias("sold_month"))
-    offered = usual.where(F.col("price") > 0).where(F.col("usual_trade") >= least_traded).where("usual_yield is not null")
-    offered = offered.join(months.where("sold is not null"), F.col("dt") == F.col("bought"))
+    months = rows.groupBy("month").agg(F.max("dt").alias("dt"))
+    months = months.select("dt", F.lead("dt").over(following).alias("sold"), F.lead("month").over(following).alias("sold_month"))
+    back = Window.partitionBy("papel").orderBy("dt").rowsBetween(1 - rows_back, 0)
+    recent = {f"recent_{c}": F.collect_list(c).over(back) for c in ("dividend_yield", "liquidez")}
+    # Medians are taken on the days of purchase only.
+    offered = rows.join(months, "dt", "left").withColumns(recent).where("sold is not null and price > 0").withColumnRenamed("dt", "bought")
+    usual = {"usual_yield": _usual("recent_dividend_yield", least_values), "usual_trade": _usual("recent_liquidez", least_values)}
+    offered = offered.withColumns(usual).where("usual_yield is not null").where(F.col("usual_trade") >= least_traded)
     best = Window.partitionBy("bought").orderBy(F.desc("usual_yield"), "papel")
     held = offered.withColumn("position", F.row_number().over(best)).where(F.col("position") <= funds)
 
