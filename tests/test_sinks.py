@@ -160,6 +160,19 @@ def test_history_reader_accepts_a_day_of_mixed_types(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_history_reader_accepts_days_that_folder_names_escape(spark, scratch):
+    # Made-up days that no folder can be named after as they are.
+    days = ["2024/01/02", "50% é", "a b+c#d?", "[x]:{y}*"]
+    raw = golden_raw(spark).limit(1).drop("dt").crossJoin(spark.createDataFrame([(d,) for d in days], "dt string"))
+    path = os.path.join(scratch, "escaped")
+    whole = F.col("dt") == days[0]
+    raw.filter(whole).withColumn("cotacao", F.lit(7).cast("bigint")).write.partitionBy("dt").parquet(path)
+    raw.filter(~whole).write.mode("append").partitionBy("dt").parquet(path)
+    back = snapshots.read_snapshots(spark, path).collect()
+    assert sorted(r.dt for r in back) == sorted(days)
+    assert [r.cotacao for r in back if r.dt == days[0]] == [7.0]
+
+
 def test_empty_ticker_survives_publishing(spark, scratch):
     raw = golden_raw(spark).filter(F.col("dt") == "2024-01-02").withColumn("papel", F.lit(""))
     summary = summarize.daily_summary(conform.kept_snapshots(raw))
