@@ -18,13 +18,16 @@ def replace_partitions(
     are first written to ``staging``, marked with the batch. Spark replaces a partition by deleting
     it before the new one is moved in place, so after a crash between the two the folder can't be merged
     again. The batch that is then replayed finds its rows staged and only publishes them.
+
+    Rows are staged partition by partition, so each published one is written by one task, not
+    as a small file from every task.
     """
     own = f"{staging}/batch={batch_id}"
     if not (path_exists(spark, f"{staging}/_SUCCESS") and path_exists(spark, own)):
         rows = merged()
         if rows is None:
             return
-        marked = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        marked = rows.repartition(partition_col).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "static")
         marked.partitionBy("batch").parquet(staging)
     staged = spark.read.parquet(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     staged.partitionBy(partition_col).parquet(path)

@@ -212,3 +212,14 @@ def test_one_alert_per_silence(spark, scratch):
         found = spark.read.schema(silence.ALERT_SCHEMA).parquet(out).collect()
         assert sorted(f"{r.papel} {r.last_seen}" for r in found) == expected[k]
         assert all(r.alert_at - r.last_seen == dt.timedelta(hours=168) for r in found)
+
+
+def test_a_merged_day_is_one_file(spark, scratch):
+    out = os.path.join(scratch, "summary")
+    upsert = snap_streams.SummaryUpserter(out, os.path.join(scratch, "staging"))
+    summary = summarize.daily_summary(conform.kept_snapshots(golden_raw(spark)))
+    upsert(summary.repartition(5, "papel"), 0)
+    upsert(summary.repartition(5, "papel"), 1)
+    for day in (d for d in os.listdir(out) if d.startswith("dt=")):
+        assert len([f for f in os.listdir(os.path.join(out, day)) if f.endswith(".parquet")]) == 1
+    assert _rows(spark.read.parquet(out), summary.columns) == _rows(summary, summary.columns)
