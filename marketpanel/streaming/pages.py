@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketpanel.plans.pages import INGESTED_SCHEMA, skipped_pages, snapshot_rows
+from marketpanel.operators import extract
+from marketpanel.plans.pages import INGESTED_SCHEMA, skipped_tables, table_snapshot_rows
 from marketpanel.schemas import PAGES
 from marketpanel.sources.snapshots import with_double_measures
 
@@ -26,11 +27,23 @@ def ingest_page_stream(stream: DataFrame, landing: str, report: str,
     """Land the raw snapshot rows of arriving pages under ``dt=`` folders and
     report skipped pages, each through a file sink with its own checkpoint.
 
-    Page extraction is row-local, so each page is handled inside the batch it
-    arrives in; the file sinks commit each batch once, so a page is ingested
-    once even across restarts. Processes what has arrived and stops.
+    Parsing takes far longer than moving a page, so arriving pages are first spread
+    over all tasks and each is parsed once, into a table of cell texts beside the
+    checkpoints. Rows and report are streamed from there. The file sinks commit each
+    batch once, so a page is ingested once even across restarts. Processes what has
+    arrived and stops.
     """
-    rows = with_double_measures(snapshot_rows(stream))
+    tables = extract.page_tables(stream.repartition("page_id"), keep=("page_id", "fetched_at"))
+    parsed = (
+        tables.writeStream.format("parquet")
+        .option("path", f"{checkpoint}/tables")
+        .option("checkpointLocation", f"{checkpoint}/parsed")
+        .trigger(availableNow=True)
+        .start()
+    )
+    parsed.awaitTermination()
+    cells = stream.sparkSession.readStream.schema(T.StructType(tables.schema.fields)).parquet(f"{checkpoint}/tables")
+    rows = with_double_measures(table_snapshot_rows(cells)).repartition("dt")
     landed = (
         rows.writeStream.format("parquet")
         .partitionBy("dt")
@@ -40,7 +53,7 @@ def ingest_page_stream(stream: DataFrame, landing: str, report: str,
         .start()
     )
     skipped = (
-        skipped_pages(stream).writeStream.format("parquet")
+        skipped_tables(cells).writeStream.format("parquet")
         .option("path", report)
         .option("checkpointLocation", f"{checkpoint}/skipped")
         .trigger(availableNow=True)

@@ -223,3 +223,26 @@ def test_a_merged_day_is_one_file(spark, scratch):
     for day in (d for d in os.listdir(out) if d.startswith("dt=")):
         assert len([f for f in os.listdir(os.path.join(out, day)) if f.endswith(".parquet")]) == 1
     assert _rows(spark.read.parquet(out), summary.columns) == _rows(summary, summary.columns)
+
+
+def test_arriving_pages_are_parsed_once_and_land_as_one_file_a_day(spark, scratch):
+    import datetime as dt
+
+    from marketpanel.schemas import PAGES
+    from marketpanel.streaming import pages as page_streams
+
+    # Made-up pages of one day, in several files; the last has no table.
+    html = '<table id="tabelaResultado"><tr><th>Papel</th></tr><tr><td>AAAA11</td><td>S</td><td>1,5</td></tr></table>'
+    given = {"fetched_at": dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), "url": "u"}
+    rows = [{**given, "page_id": k, "html": html if k < 5 else "<p>"} for k in range(6)]
+    landing, out, report, ck = (os.path.join(scratch, name) for name in ("in", "out", "report", "ck"))
+    pages = spark.createDataFrame([tuple(r.get(f.name) for f in PAGES.fields) for r in rows], PAGES)
+    pages.repartition(3).write.parquet(landing)
+    for _ in range(2):
+        for query in page_streams.ingest_page_stream(page_streams.page_stream(spark, landing), out, report, ck):
+            query.awaitTermination()
+    assert sorted((r.page_id, r.papel, r.cotacao) for r in page_streams.read_landed_rows(spark, out).collect()) == [
+        (k, "AAAA11", 1.5) for k in range(5)]
+    assert [tuple(r) for r in spark.read.parquet(report).collect()] == [(5, "no_table")]
+    assert len([f for f in os.listdir(os.path.join(out, "dt=2024-01-02")) if f.endswith(".parquet")]) == 1
+    assert spark.read.parquet(os.path.join(ck, "tables")).count() == 6
