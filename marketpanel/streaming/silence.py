@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketpanel.functions import strict_timestamp
 from marketpanel.operators.panel import ticker_key
@@ -25,39 +21,14 @@ def arrivals(snapshots: DataFrame) -> DataFrame:
 def silent_funds(seen: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
     """One row for each time a fund of the stream ``seen`` (see ``arrivals``) was silent for more than ``hours``.
 
-    Arrivals come in order of time, to the second. The alert is raised once any fund arrives after ``alert_at``: a fund's own
-    next arrival, or a timer that follows the time reached by the whole stream. The state of a fund is its last arrival
-    and whether its present silence was reported.
+    Arrivals come in order of time, to the second. A fund's arrivals form a session as long as each follows the one before
+    within ``hours``. The alert is raised once any fund arrives after ``alert_at``, which closes the session. The state
+    holds the open sessions.
     """
-    silence = hours * 3_600
-
-    def watch(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, reported = state.get if state.exists else (None, False)
-        alerts = []
-        if state.hasTimedOut:
-            alerts.append(last)
-            reported = True
-        else:
-            seconds = sorted({int(s) for batch in batches for s in batch["second"]})
-            for second in seconds:
-                if last is not None and second <= last:
-                    continue
-                if last is not None and second - last > silence and not reported:
-                    alerts.append(last)
-                last, reported = second, False
-        state.update((last, reported))
-        if not reported:
-            # The stream's time stays a second behind the newest arrival (see below), and a timer runs
-            # out once it is behind the stream's time.
-            state.setTimeoutTimestamp(max((last + silence) * 1_000 - 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"papel": [key[0]] * len(alerts), "last": pd.Series(alerts, dtype="int64")})
-
-    # Rows at or before the stream's time are dropped as late, so it must stay behind the second that is still arriving.
-    rows = seen.withWatermark("seen", "1 second").select("papel", "seen", F.unix_seconds("seen").alias("second"))
-    found = rows.groupBy("papel").applyInPandasWithState(
-        watch, "papel string, last long", "last long, reported boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return found.select("papel", F.timestamp_seconds("last").alias("last_seen"), F.timestamp_seconds(F.col("last") + silence).alias("alert_at"))
+    # Half a second more than the hours: an arrival right at ``alert_at`` still belongs to the session, one a second later doesn't.
+    session = F.session_window("seen", f"{hours * 3_600_000 + 500} milliseconds")
+    last = seen.withWatermark("seen", "0 seconds").groupBy("papel", session).agg(F.max("seen").alias("last_seen"))
+    return last.select("papel", "last_seen", F.timestamp_seconds(F.unix_seconds("last_seen") + hours * 3_600).alias("alert_at"))
 
 
 def raise_alerts(stream: DataFrame, path: str, checkpoint: str, hours: int = SILENT_HOURS) -> StreamingQuery:

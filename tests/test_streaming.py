@@ -214,6 +214,13 @@ def test_one_alert_per_silence(spark, scratch):
         assert all(r.alert_at - r.last_seen == dt.timedelta(hours=168) for r in found)
 
 
+def test_alerts_are_found_without_python_workers(spark, scratch):
+    # A worker call for each fund and batch would take most of the time of a feed with many funds.
+    spark.createDataFrame([], RAW_SNAPSHOT).write.parquet(scratch, mode="overwrite")
+    alerts = silence.silent_funds(silence.arrivals(snap_streams.snapshot_stream(spark, scratch)))
+    assert "Pandas" not in alerts._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_merged_day_is_one_file(spark, scratch):
     out = os.path.join(scratch, "summary")
     upsert = snap_streams.SummaryUpserter(out, os.path.join(scratch, "staging"))
