@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -175,6 +176,32 @@ def test_replay_after_a_crash_keeps_the_bars(spark, scratch):
     assert _rows(bar_streams.read_refined_bars(spark, out), bar_streams.REFINED_ORDER) == before
 
 
+def test_grouped_tickers_share_folders_and_keep_their_own_history(spark, scratch):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 9, tzinfo=dt.timezone.utc)
+    out = os.path.join(scratch, "refined")
+    refresh = bar_streams.BarRefresher(out, os.path.join(scratch, "staging"), groups=2)
+
+    def bars_of(tickers, days, close):
+        return spark.createDataFrame([(t, dt.date(2024, 1, d), 1.0, 2.0, 0.5, close, 5, at) for t in tickers for d in days], PRICE_BARS)
+
+    names = [f"{k:04d}" for k in range(20)]
+    refresh(bars_of(names, (1, 2), 3.0), 0)
+    assert len([d for d in os.listdir(out) if "=" in d]) == 2
+    before = {(r.ticker, r.date): r for r in bar_streams.read_refined_bars(spark, out).collect()}
+    time.sleep(1.1)
+    refresh(bars_of(names[:1], (2, 3), 6.0), 1)
+    after = {(r.ticker, r.date): r for r in bar_streams.read_refined_bars(spark, out).collect()}
+    assert {k: r for k, r in after.items() if k[0] != "0000"} == {k: r for k, r in before.items() if k[0] != "0000"}
+    changed = [after["0000", dt.date(2024, 1, d)] for d in (1, 2, 3)]
+    assert [r.media_movel_3_dias for r in changed] == [3.0, 4.5, 5.0]
+    assert all(r.data_processamento > before["0000", dt.date(2024, 1, 1)].data_processamento for r in changed)
+    crash_while_publishing(max((os.path.join(out, d) for d in os.listdir(out) if "=" in d), key=os.path.getmtime))
+    refresh(bars_of(names[:1], (2, 3), 6.0), 1)
+    assert {(r.ticker, r.date): r for r in bar_streams.read_refined_bars(spark, out).collect()} == after
+
+
 def test_replay_after_a_crash_keeps_the_summary(spark, scratch):
     out = os.path.join(scratch, "summary")
     upsert = snap_streams.SummaryUpserter(out, os.path.join(scratch, "staging"))
