@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from marketpanel.plans import fund_tables
+import pytest
+from pyspark.sql import functions as F
+
+from marketpanel.plans import fund_tables, pages
+from marketpanel.schemas import PAGES
 
 
 def _plan(df) -> str:
@@ -44,3 +48,19 @@ def test_page_extraction_needs_no_shuffle(spark, sf001):
 def test_coverage_scans_once(spark, sf001):
     plan = _plan(fund_tables.daily_coverage(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def _store_pages(spark, folder):
+    # Made-up pages with one fund each, all in one file a table.
+    html = "<table id='tabelaResultado'><tr><th>Papel</th></tr><tr><td>ABCD11</td></tr></table>"
+    for first, table in ((0, "listing_pages"), (100, "broken_pages")):
+        rows = [(first + k, "u", None, html) for k in range(60)]
+        spark.createDataFrame(rows, PAGES).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+
+
+@pytest.mark.parametrize("job,found", [(pages.broken_markup_rows, 120)])
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch, job, found):
+    _store_pages(spark, scratch)
+    tasks = job(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == found
+    assert len(tasks) > 4 and max(t["count"] for t in tasks) < found / 2
