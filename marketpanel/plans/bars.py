@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import bars, clean, extract
+from marketpanel.plans.pages import read_pages
 from marketpanel.schemas import STOCK_LISTING_COLUMNS
 from marketpanel.session import run_dir, shared_dir, table_path
 from marketpanel.sources import catalog
@@ -160,6 +161,5 @@ def adjusted_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current daily bar with the stock figures of the latest listing page stored before its day."""
-    pages = spark.read.parquet(table_path(data_dir, "listing_pages"))
-    listings = clean.clean_stocks(extract.stock_listing(pages, keep=("page_id", "fetched_at")), fail=False)
+    listings = clean.clean_stocks(extract.stock_listing(read_pages(spark, data_dir), keep=("page_id", "fetched_at")), fail=False)
     return bars.figures_at_bars(bars.pick_current(read_price_bars(spark, data_dir)), listings, STOCK_LISTING_COLUMNS[1:])

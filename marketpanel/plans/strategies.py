@@ -8,6 +8,7 @@ from marketpanel.operators import bars, clean, extract, misreads, strategies
 from marketpanel.operators.panel import fund_panel
 from marketpanel.plans.bars import read_price_bars
 from marketpanel.plans.fund_studies import MISREAD_VALUES_SQL
+from marketpanel.plans.pages import read_pages
 from marketpanel.plans.refine import CLEAN_FUND_PANEL_SQL
 from marketpanel.session import stored, table_path
 
@@ -53,8 +54,7 @@ def monthly_income_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_gains_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains of cheap and dear stocks in the month after, by figures from listing pages stored before each day."""
-    pages = spark.read.parquet(table_path(data_dir, "listing_pages"))
-    listings = clean.clean_stocks(extract.stock_listing(pages, keep=("page_id", "fetched_at")), fail=False)
+    listings = clean.clean_stocks(extract.stock_listing(read_pages(spark, data_dir), keep=("page_id", "fetched_at")), fail=False)
     adjusted = bars.adjusted_bars(bars.pick_current(read_price_bars(spark, data_dir)))
     figures = (*strategies.PRICE_MULTIPLES, *strategies.RETURNS)
     return strategies.gains_by_value(bars.figures_at_bars(adjusted, listings, figures))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.plans import fund_tables, pages
+from marketpanel.plans import fund_tables, pages, strategies
+from marketpanel.plans import bars as bar_jobs
 from marketpanel.schemas import PAGES
 
 
@@ -64,3 +65,8 @@ def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch, job, found):
     tasks = job(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
     assert sum(t["count"] for t in tasks) == found
     assert len(tasks) > 4 and max(t["count"] for t in tasks) < found / 2
+
+
+@pytest.mark.parametrize("job", [strategies.stock_gains_by_value, bar_jobs.stock_valuation_history])
+def test_stock_figures_come_from_pages_spread_over_tasks(spark, sf001, job):
+    assert "REPARTITION_BY_NUM" in _plan(job(spark, sf001))
