@@ -59,7 +59,7 @@ def _store_pages(spark, folder):
         spark.createDataFrame(rows, PAGES).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
 
 
-@pytest.mark.parametrize("job,found", [(pages.broken_markup_rows, 120), (pages.drop_address_cells, 60)])
+@pytest.mark.parametrize("job,found", [(pages.broken_markup_rows, 120), (pages.drop_address_cells, 60), (pages.read_pages, 60)])
 def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch, job, found):
     _store_pages(spark, scratch)
     tasks = job(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
